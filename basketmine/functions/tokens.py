@@ -40,18 +40,18 @@ def split_tokens_keep_empty(value: Column | str, pattern: str = " ") -> Column:
 def is_item_id(token: Column | str) -> Column:
     """True when the token is ASCII digits only and fits a signed 64-bit integer."""
     t = _col(token)
-    return t.rlike(ID_DIGITS) & F.try_cast(t, "bigint").isNotNull()
+    return t.rlike(ID_DIGITS) & t.try_cast("bigint").isNotNull()
 
 
 def to_item_id(token: Column | str) -> Column:
     """The 64-bit value of a valid token (leading zeros ignored), else null."""
     t = _col(token)
-    return F.when(is_item_id(t), F.try_cast(t, "bigint"))
+    return F.when(is_item_id(t), t.try_cast("bigint"))
 
 
 def to_item_id_strict(token: Column | str) -> Column:
     """The 64-bit value of a token; a token that is not a valid id fails the job."""
     t = _col(token)
-    return F.when(is_item_id(t), F.try_cast(t, "bigint")).otherwise(
+    return F.when(is_item_id(t), t.try_cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit("not a 64-bit item id: "), t)).cast("bigint")
     )

@@ -14,9 +14,10 @@ How a run proceeds
    numeric code ordered by rising support, so itemsets grow from rare items
    towards common ones, which keeps the number of candidates low.
 3. **Encoding.** Each basket keeps only its frequent items, as a sorted array
-   of ``(code, item)`` structs. The frequent-item count is bounded by
-   ``sum(|basket|) / m``; when that table is small enough it is broadcast as a
-   lookup map, otherwise the baskets are exploded and joined.
+   of their ``bigint`` codes. The frequent-item count is bounded by
+   ``sum(|basket|) / m``; when that table is small it is broadcast as a lookup
+   map, otherwise the baskets are exploded, hash-joined and regrouped. Codes
+   turn back into items the same way once, at the end.
 4. **Rounds.** A round turns each row ``(itemset, tail)``, where the tail
    holds the basket's frequent items after the itemset's last one, into one
    candidate per tail element. Candidates are counted with a partial (map-side)
@@ -404,6 +405,9 @@ def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
         results.append(freq)
         if max_length is not None and length >= max_length:
             break
+        if n_freq < length + 1:
+            # A frequent set one item longer needs that many frequent subsets.
+            break
         side = freq.select(*kc, "codes")
         if n_freq <= BROADCAST_ROWS:
             side = F.broadcast(side)
