@@ -2,12 +2,13 @@
 
 Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which writes
 to the folder named by ``spark.checkpoint.dir``. On a cluster that folder must
-be shared storage every executor can reach, so it is read from the session and
-never invented here.
+be shared storage every executor can reach, so it is read from the session;
+only a local-mode session, which runs on one machine, gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        # A local-mode session runs on one machine, so a local folder is shared storage.
+        configured = tempfile.mkdtemp(prefix="basketmine-checkpoint-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder on shared storage "
