@@ -472,6 +472,42 @@ FROM receipt_items
 """
 
 UPSERT_BASKET_TABLE_SQL = BUILD_BASKET_TABLE_SQL
+STREAM_BASKET_UPSERT_SQL = BUILD_BASKET_TABLE_SQL
+
+STREAM_ITEM_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT txn_id, line_no, item_id, qty FROM receipt_items)
+SELECT item_id, count(DISTINCT txn_id)::BIGINT AS receipts, sum(qty)::BIGINT AS units
+FROM s WHERE qty > 0 AND item_id IS NOT NULL GROUP BY item_id
+"""
+
+STREAM_LATE_SCAN_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT txn_id, line_no, scanned_at, arrived_at FROM receipt_items),
+d AS (SELECT arrived_at::DATE AS arrival_day, epoch_us(arrived_at) - epoch_us(scanned_at) AS us FROM s)
+SELECT arrival_day, count(*)::BIGINT AS scans,
+       count(*) FILTER (WHERE us > 3600000000)::BIGINT AS late_1h,
+       count(*) FILTER (WHERE us > 48 * 3600000000)::BIGINT AS late_48h,
+       max(us) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY arrival_day
+"""
+
+STREAM_HOURLY_TOP_ITEMS_SQL = """
+WITH s AS (SELECT DISTINCT txn_id, line_no, item_id, qty, scanned_at FROM receipt_items),
+c AS (SELECT date_trunc('hour', scanned_at) AS hour, item_id, count(DISTINCT txn_id) AS receipts
+      FROM s WHERE qty > 0 AND item_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY receipts DESC, item_id) AS rank FROM c)
+SELECT hour, rank::INTEGER AS rank, item_id, receipts::BIGINT AS receipts FROM r WHERE rank <= 5
+"""
+
+_KEPT = ("(SELECT DISTINCT ON (txn_id, line_no) * FROM receipt_items "
+         "WHERE epoch_us(arrived_at) - epoch_us(scanned_at) <= 48 * 3600000000)")
+_DAY_TX = f"SELECT min(scanned_at)::DATE::VARCHAR AS k, txn_id AS tid FROM {_KEPT} GROUP BY txn_id"
+STREAM_DAILY_FREQUENT_PAIRS_SQL = f"""
+SELECT k::DATE AS day, {pattern_of('items')} AS pattern, support::BIGINT AS support FROM ({levelwise_sql(
+    _DAY_TX,
+    "SELECT DISTINCT d.k, r.txn_id AS tid, r.item_id AS item FROM " + _KEPT + " r JOIN (" + _DAY_TX
+    + ") d ON d.tid = r.txn_id WHERE r.qty > 0 AND r.item_id IS NOT NULL",
+    fraction=0.01, max_len=2)})
+"""
 
 # --- stored baskets --------------------------------------------------------------
 
@@ -553,4 +589,10 @@ ORACLE_SQL = {
     "dedupe_basket_items": DEDUPE_BASKET_ITEMS_SQL,
     "format_patterns": FORMAT_PATTERNS_SQL,
     "mine_basket_sets": MINE_BASKET_SETS_SQL,
+    "upsert_basket_table": UPSERT_BASKET_TABLE_SQL,
+    "stream_basket_upsert": STREAM_BASKET_UPSERT_SQL,
+    "stream_item_counts": STREAM_ITEM_COUNTS_SQL,
+    "stream_late_scan_report": STREAM_LATE_SCAN_REPORT_SQL,
+    "stream_hourly_top_items": STREAM_HOURLY_TOP_ITEMS_SQL,
+    "stream_daily_frequent_pairs": STREAM_DAILY_FREQUENT_PAIRS_SQL,
 }

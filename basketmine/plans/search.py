@@ -55,12 +55,17 @@ def session_query_baskets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def related_queries(spark: SparkSession, folder: str, fraction: float = FRACTION) -> DataFrame:
+def related_queries_of(events: DataFrame, fraction: float = FRACTION) -> DataFrame:
     """Sets of two or more queries issued together in at least ``fraction`` of the sessions."""
-    result = mine(session_baskets(search_events(spark, folder)), min_support=fraction)
+    result = mine(session_baskets(events), min_support=fraction)
     return result.itemsets.select(F.array_sort("items").alias("queries"), "support")
 
 
+def related_queries(spark: SparkSession, folder: str, fraction: float = FRACTION) -> DataFrame:
+    """Sets of two or more queries issued together in at least ``fraction`` of the sessions."""
+    return related_queries_of(search_events(spark, folder), fraction)
+
+
 def next_query_suggestions(spark: SparkSession, folder: str, fraction: float = FRACTION,
                            k: int = 5) -> DataFrame:
     """For each frequent query, the ``k`` queries most often issued with it in a session."""

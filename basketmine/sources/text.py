@@ -21,7 +21,7 @@ def read_transactions(
     ``min_partitions`` is a lower bound on the partition count: when the file
     splits give fewer, the lines are spread round-robin over that many.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
     if min_partitions is not None:
         if min_partitions < 1:
             raise ValueError("min_partitions must be at least 1")

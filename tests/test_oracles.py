@@ -12,14 +12,15 @@ import os
 
 import pytest
 
-from basketmine.plans import orders, receipts, stored_baskets, text_lines
+from basketmine.plans import maintenance, orders, receipts, stored_baskets, text_lines
+from basketmine.streaming import jobs as streaming
 from basketmine.plans.oracles import ORACLE_SQL
 
 from conftest import data_dir, duck
 
 JOBS = {
     name: getattr(module, name)
-    for module in (orders, receipts, stored_baskets, text_lines)
+    for module in (orders, receipts, stored_baskets, text_lines, maintenance, streaming)
     for name in ORACLE_SQL
     if hasattr(module, name)
 }
