@@ -370,25 +370,47 @@ def _decode(found: DataFrame, coded: DataFrame, n_frequent: int, keyed: bool) ->
 def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
     """Run the counting rounds; returns the frequent code sets of length 2 and up."""
     kc = ["_k"] if keyed else []
+
+    def level1() -> DataFrame:
+        encoded = store.load("encoded") or _encode(clean, coded, n_frequent, keyed, store)
+        return encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).select(
+            *kc,
+            F.array("x").alias("codes"),
+            F.slice("_e", F.col("p") + 2, F.size("_e") - F.col("p") - 1).alias("tail"),
+        ).where(F.size("tail") > 0)
+
+    def survivors(cand: DataFrame, freq: DataFrame, n_freq: int, length: int) -> DataFrame:
+        side = freq.select(*kc, "codes")
+        if n_freq <= BROADCAST_ROWS:
+            side = F.broadcast(side)
+        return store.persist(
+            cand.where(F.size("tail") > 0).join(side, [*kc, "codes"], "left_semi"), f"rows_{length}"
+        )
+
+    def more_possible(n_freq: int, length: int) -> bool:
+        # A frequent set one item longer needs length + 1 frequent subsets of this length.
+        return n_freq >= length + 1 and (max_length is None or length < max_length)
+
     results = []
     length = 1
     rows = None
     # Resume after the last finished round when the store holds one.
     while store.load(f"frequent_{length + 1}") is not None:
+        freq = store.load(f"frequent_{length + 1}")
         length += 1
-        results.append(store.load(f"frequent_{length}"))
-        rows = store.load(f"rows_{length}")
-        if rows is None:
+        n_freq = freq.count()
+        if n_freq == 0:
             return results
-    if results and results[-1].isEmpty():
-        return results
+        results.append(freq)
+        nxt = store.load(f"rows_{length}")
+        if nxt is None:
+            if not more_possible(n_freq, length):
+                return results
+            # The earlier run stopped before writing this round's rows: rebuild them.
+            nxt = survivors(_extend(rows if rows is not None else level1(), keyed), freq, n_freq, length)
+        rows = nxt
     if rows is None:
-        encoded = store.load("encoded") or _encode(clean, coded, n_frequent, keyed, store)
-        rows = encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).select(
-            *kc,
-            F.array("x").alias("codes"),
-            F.slice("_e", F.col("p") + 2, F.size("_e") - F.col("p") - 1).alias("tail"),
-        ).where(F.size("tail") > 0)
+        rows = level1()
 
     while max_length is None or length < max_length:
         cand = _extend(rows, keyed)
@@ -403,18 +425,9 @@ def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
         if n_freq == 0:
             break
         results.append(freq)
-        if max_length is not None and length >= max_length:
-            break
-        if n_freq < length + 1:
-            # A frequent set one item longer needs that many frequent subsets.
+        if not more_possible(n_freq, length):
             break
-        side = freq.select(*kc, "codes")
-        if n_freq <= BROADCAST_ROWS:
-            side = F.broadcast(side)
-        rows = store.persist(
-            cand.where(F.size("tail") > 0).join(side, [*kc, "codes"], "left_semi"),
-            f"rows_{length}",
-        )
+        rows = survivors(cand, freq, n_freq, length)
         if rows.isEmpty():
             break
     return results
