@@ -14,10 +14,11 @@ How a run proceeds
    numeric code ordered by rising support, so itemsets grow from rare items
    towards common ones, which keeps the number of candidates low.
 3. **Encoding.** Each basket keeps only its frequent items, as a sorted array
-   of their ``bigint`` codes. The frequent-item count is bounded by
-   ``sum(|basket|) / m``; when that table is small it is broadcast as a lookup
-   map, otherwise the baskets are exploded, hash-joined and regrouped. Codes
-   turn back into items the same way once, at the end.
+   of their ``bigint`` codes: baskets are exploded, hash-joined to the
+   frequent items and regrouped, and the encoded table is written once. The
+   frequent-item count is bounded by ``sum(|basket|) / m``; the join
+   broadcasts that side only when its counted size allows. Codes turn back
+   into items the same way once, at the end.
 4. **Rounds.** A round turns each row ``(itemset, tail)``, where the tail
    holds the basket's frequent items after the itemset's last one, into one
    candidate per tail element. Candidates are counted with a partial (map-side)
@@ -48,10 +49,6 @@ from basketmine.session import fresh_path
 # A lookup table (frequent itemsets of one round, per-key thresholds) is
 # broadcast only when its counted row number is at most this.
 BROADCAST_ROWS = 2_000_000
-# Items are turned into codes (and back) through a broadcast map when at most
-# this many (key, item) pairs are frequent. Spark scans a map's keys on lookup,
-# so larger tables go through an explode, a hash join and a regroup instead.
-MAP_ITEMS = 256
 
 
 class TableStore:
@@ -301,33 +298,9 @@ def mine(
         clean.unpersist()
 
 
-def _code_map(coded: DataFrame, keyed: bool, to_code: bool) -> DataFrame:
-    """A one-row table holding the (key, item) -> code map, or code -> item when decoding."""
-    if to_code:
-        k = F.struct(F.col("_k").alias("_k"), F.col("item").alias("item")) if keyed else F.col("item")
-        v = F.col("code")
-    else:
-        k, v = F.col("code"), F.col("item")
-    return coded.agg(F.map_from_entries(F.collect_list(F.struct(k, v))).alias("_m"))
-
-
 def _encode(clean, coded, n_frequent, keyed, store):
     """Baskets as sorted arrays of the codes of their frequent items (two or more)."""
     kc = ["_k"] if keyed else []
-    if n_frequent <= MAP_ITEMS:
-        def map_key(x: Column) -> Column:
-            return F.struct(F.col("_k").alias("_k"), x.alias("item")) if keyed else x
-
-        encoded = clean.crossJoin(F.broadcast(_code_map(coded, keyed, True))).select(
-            *kc,
-            F.array_sort(
-                F.transform(
-                    F.filter("_items", lambda x: F.map_contains_key("_m", map_key(x))),
-                    lambda x: F.element_at("_m", map_key(x)),
-                )
-            ).alias("_e"),
-        )
-        return encoded.where(F.size("_e") >= 2)
     side = coded.select(*kc, "item", "code")
     if n_frequent <= BROADCAST_ROWS:
         side = F.broadcast(side)
@@ -347,13 +320,6 @@ def _encode(clean, coded, n_frequent, keyed, store):
 def _decode(found: DataFrame, coded: DataFrame, n_frequent: int, keyed: bool) -> DataFrame:
     """Replace each itemset's codes by its items, keeping the code order."""
     kc = ["_k"] if keyed else []
-    if n_frequent <= MAP_ITEMS:
-        return found.crossJoin(F.broadcast(_code_map(coded, keyed, False))).select(
-            *kc,
-            F.transform("codes", lambda c: F.element_at("_m", c)).alias("items"),
-            "support",
-            "length",
-        )
     side = coded.select(F.col("code").alias("x"), "item")
     if n_frequent <= BROADCAST_ROWS:
         side = F.broadcast(side)
@@ -427,9 +393,8 @@ def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
         results.append(freq)
         if not more_possible(n_freq, length):
             break
+        # An empty set of surviving rows ends the next round at its count.
         rows = survivors(cand, freq, n_freq, length)
-        if rows.isEmpty():
-            break
     return results
 
 
