@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from basketmine.functions.patterns import min_count_value, pattern_string
+from basketmine.functions.patterns import pattern_string
 from basketmine.operators import patterns as P
 from basketmine.operators.mining import BROADCAST_ROWS, TableStore, mine
 from basketmine.session import fresh_path
@@ -31,7 +31,7 @@ def scans(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "receipt_items")
 
 
-def sold_item(scan_rows: DataFrame | None = None) -> Column:
+def sold_item() -> Column:
     """The item a scan row adds to its basket: its id when ``qty > 0``, else null."""
     return F.when(F.col("qty") > 0, F.col("item_id"))
 

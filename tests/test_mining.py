@@ -9,7 +9,6 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from basketmine.functions.patterns import min_count_value, pattern_string
 from basketmine.operators import patterns as P

@@ -6,7 +6,6 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from basketmine.functions.names import normalize_list, normalize_text
 from basketmine.functions.tokens import split_tokens, split_tokens_keep_empty
