@@ -401,3 +401,40 @@ def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
 def frequent_itemsets(baskets: DataFrame, items: str = "items", keys=(), **kwargs) -> DataFrame:
     """Every frequent itemset with its exact support; see :func:`mine` for the arguments."""
     return mine(baskets, items, keys, **kwargs).itemsets
+
+
+def fpgrowth_itemsets(baskets: DataFrame, items: str = "items", *, min_support: float | None = None,
+                      min_count: int | None = None, min_length: int = 2,
+                      num_partitions: int | None = None) -> DataFrame:
+    """Global frequent itemsets through MLlib's FP-growth, with the same semantics as :func:`mine`.
+
+    MLlib rounds ``minSupport * N`` up, so the rounded-down minimum count
+    ``m`` is passed as ``(m - 0.5) / N``; nulls and repeats inside a basket
+    are removed first, because MLlib rejects repeats and would count a null
+    as an item. MLlib cannot mine per key and builds each item group's tree
+    in one task, so :func:`mine` is the scalable route; this one serves as a
+    second, independent answer.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    _validate(min_support, min_count, min_length, None)
+    spark = baskets.sparkSession
+    item_type = baskets.schema[items].dataType.elementType
+    empty_items = F.array().cast(T.ArrayType(item_type))
+    clean = baskets.select(
+        F.array_distinct(F.array_compact(F.coalesce(F.col(items), empty_items))).alias("items")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    n = clean.count()
+    m = int(min_count) if min_count is not None else min_count_value(n, min_support)
+    schema = T.StructType([T.StructField("items", T.ArrayType(item_type)),
+                           T.StructField("support", T.LongType()),
+                           T.StructField("length", T.IntegerType())])
+    if n == 0 or m > n:
+        clean.unpersist()
+        return spark.createDataFrame([], schema)
+    fp = FPGrowth(itemsCol="items", minSupport=(max(m, 1) - 0.5) / n)
+    if num_partitions:
+        fp = fp.setNumPartitions(num_partitions)
+    found = fp.fit(clean).freqItemsets
+    return found.select("items", F.col("freq").alias("support"),
+                        F.size("items").cast("int").alias("length")).where(F.col("length") >= min_length)
