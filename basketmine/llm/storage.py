@@ -1,0 +1,18 @@
+"""Cutting lineage through tables written to the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from basketmine.session import fresh_path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to shared storage and return it as read back.
+
+    Later steps then start from files every executor can read, so a lost
+    executor costs at most the step that was running.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
