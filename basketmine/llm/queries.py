@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm import decontamination, language, mixing, ring, simhash
+from basketmine.llm import decontamination, language, mixing, ring, secret_scan, simhash, vector_search
 from basketmine.sources.tables import read_table
 
 #: A word is a run of other characters than ASCII white space.
@@ -52,3 +52,25 @@ def identify_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, and where."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def scan_documents_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the secrets of each kind in every document and list where they are."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kinds = [r.kind for r in secret_scan.RULES]
+    found = secret_scan.find_secrets(docs, key="doc_id", text="text").select("doc_id", "secrets")
+    count = lambda i: F.size(F.filter("secrets", lambda s: s["rule"] == i)).cast("bigint").alias(f"n_{kinds[i]}")
+    names = F.array(*map(F.lit, kinds))
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", names[s["rule"]], s["start"], s["end"])), ",")
+    found = found.select("doc_id", *(count(i) for i in range(len(kinds))), spans.alias("spans"))
+    return found.select("doc_id", *(f"n_{k}" for k in kinds), F.sha2("spans", 256).alias("base_sha256"), "spans")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one, by integer inner product."""
+    # Rounding would turn a non-finite component into a number, so those rows go first.
+    raw = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where(raw).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"))
+    found = vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, key="vec_id", vector="vector", k=20)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score"))
