@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm import decontamination, language, mixing, ring, secret_scan, simhash, vector_search
+from basketmine.llm import (decontamination, language, line_templates, mixing, ring, secret_scan, simhash,
+                            vector_search, wrappers)
 from basketmine.sources.tables import read_table
 
 #: A word is a run of other characters than ASCII white space.
@@ -74,3 +75,15 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"))
     found = vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, key="vec_id", vector="vector", k=20)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = wrappers.extract_main_text(read_table(spark, folder, "pages"), url="url", page="html")
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def drop_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs, key="doc_id", text="text")
