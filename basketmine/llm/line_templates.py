@@ -39,6 +39,8 @@ def recurring_lines(lines: DataFrame, depth: int, min_documents: int, min_consta
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     lines = lines.withColumn("leaf", leaf)
     leaves = lines.select("leaf", "doc").distinct().groupBy("leaf").agg(often.alias("often")).where("often").select("leaf")
+    # Written first, so that its size is known: while it is small, the lines are filtered without a shuffle of their words.
+    leaves = written(leaves, "template-leaves")
     lines = written(lines.join(leaves, "leaf", "left_semi"), "template-lines")
     # Equal lines have equal templates, so fields are worked out once for each distinct line.
     texts = lines.groupBy("leaf", "words").agg(F.count_distinct("doc").alias("documents"))
