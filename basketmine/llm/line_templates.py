@@ -76,7 +76,8 @@ def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEP
     dropped = (recurring_lines(lines, depth, min_documents, min_constant).groupBy("doc")
                .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("doc", "_doc"))
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    return (df.join(dropped, doc == F.col("_doc"), "left")
+    # The lists grow with the corpus, so they are merged in by a shuffle at every size.
+    return (df.join(dropped.hint("merge"), doc == F.col("_doc"), "left")
             .withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
             .withColumn("dropped_lines", F.coalesce(F.size("_lines"), F.lit(0)))
             .select(*df.columns, "dropped_lines"))
