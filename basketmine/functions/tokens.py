@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid item id is a run of ASCII digits whose value fits a signed 64-bit integer.
-ID_DIGITS = "^[0-9]+$"
+ID_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

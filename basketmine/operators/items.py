@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from basketmine.functions.patterns import min_count_value
-from basketmine.operators.mining import BROADCAST_ROWS
+from basketmine.session import fresh_path
 
 
 def transaction_count(baskets: DataFrame) -> int:
@@ -62,12 +62,20 @@ def frequent_items(
     items: str = "items",
     min_support: float | None = None,
     min_count: int | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
-    """``(item, support)`` for the items held by at least the minimum count of transactions."""
+    """``(item, support)`` for the items held by at least the minimum count of transactions.
+
+    With ``distinct=False`` repeats inside a transaction count too, and the
+    result is ``(item, occurrences)``.
+    """
     if (min_support is None) == (min_count is None):
         raise ValueError("give exactly one of min_support or min_count")
     if min_count is None:
         min_count = min_count_value(transaction_count(baskets), min_support)
+    if not distinct:
+        counts = baskets.select(F.explode(F.array_compact(items)).alias("item")).groupBy("item")
+        return counts.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= min_count)
     return item_counts(baskets, items).where(F.col("support") >= F.lit(int(min_count)))
 
 
@@ -76,13 +84,17 @@ def dense_index(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
 
     A range-partitioned sort spreads the rows; each row's position is its
     partition's offset (a cumulative sum over one row per partition) plus
-    its place inside the partition.
+    its place inside the partition. The sorted rows are written once, so
+    offsets and places come from the same partitions.
     """
     mask = (1 << 33) - 1
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit(mask))
     )
+    path = fresh_path(df.sparkSession, "sorted")
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.schema(ordered.schema).parquet(path)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_off",
@@ -119,10 +131,6 @@ def assign_groups(ranks: DataFrame, num_groups: int) -> DataFrame:
     )
 
 
-def _lookup_side(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def encode_baskets(baskets: DataFrame, ranks: DataFrame, items: str = "items",
                    keep: list[str] = ()) -> DataFrame:
     """Keep each basket's frequent items, distinct, ordered by rank (most frequent first).
@@ -134,7 +142,7 @@ def encode_baskets(baskets: DataFrame, ranks: DataFrame, items: str = "items",
     exploded = tagged.select(
         "_row", *keep, F.explode_outer(F.array_distinct(F.array_compact(items))).alias("item")
     )
-    side = _lookup_side(ranks.select("item", "rank"))
+    side = ranks.select("item", "rank")
     entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "item"))
     joined = exploded.join(side, "item", "left")
     grouped = joined.groupBy("_row", *keep).agg(F.array_sort(F.collect_list(entry)).alias("_ri"))
@@ -150,7 +158,7 @@ def decode_baskets(encoded: DataFrame, ranks: DataFrame, ranks_col: str = "ranks
     """Map rank lists back to item names, in list order; empty lists stay empty."""
     tagged = encoded.select(*keep, ranks_col).withColumn("_row", F.monotonically_increasing_id())
     exploded = tagged.select("_row", *keep, F.posexplode_outer(ranks_col).alias("pos", "rank"))
-    side = _lookup_side(ranks.select("rank", "item"))
+    side = ranks.select("rank", "item")
     joined = exploded.join(side, "rank", "left")
     entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "item"))
     grouped = joined.groupBy("_row", *keep).agg(F.array_sort(F.collect_list(entry)).alias("_pi"))

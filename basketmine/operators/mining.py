@@ -37,7 +37,6 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,11 +45,6 @@ from pyspark.sql.utils import AnalysisException
 from basketmine.functions.patterns import min_count_col, min_count_value
 from basketmine.session import fresh_path
 
-# A lookup table (frequent itemsets of one round, per-key thresholds) is
-# broadcast only when its counted row number is at most this.
-BROADCAST_ROWS = 2_000_000
-
-
 class TableStore:
     """Cuts lineage by writing DataFrames as Parquet tables under one folder.
 
@@ -176,135 +170,120 @@ def mine(
     item_type = baskets.schema[items].dataType.elementType
     empty_items = F.array().cast(T.ArrayType(item_type))
 
-    clean = baskets.select(
+    # Written with its ids: a basket keeps its id even if an executor is lost and its rows are read again.
+    clean = store.load("baskets") or store.persist(baskets.select(
         *([F.struct(*keys).alias("_k")] if keyed else []),
         F.array_distinct(F.array_compact(F.coalesce(F.col(items), empty_items))).alias("_items"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [clean]
-
-    try:
-        # Item supports and, through the null marker, the transaction count per key.
-        counts = store.load("counts")
-        if counts is None:
-            marked = clean.select(
-                *kc,
-                F.explode(F.concat("_items", F.array(F.lit(None).cast(item_type)))).alias("item"),
-            )
-            counts = marked.groupBy(*kc, "item").agg(F.count(F.lit(1)).alias("support"))
-            if store.resumable:
-                counts = store.persist(counts, "counts")
-            else:
-                counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(counts)
-
-        n_rows = counts.where(F.col("item").isNull()).select(
-            *kc, F.col("support").alias("n_transactions")
+        F.monotonically_increasing_id().alias("_bid"),
+    ), "baskets")
+
+    # Item supports and, through the null marker, the transaction count per key.
+    counts = store.load("counts")
+    if counts is None:
+        marked = clean.select(
+            *kc,
+            F.explode(F.concat("_items", F.array(F.lit(None).cast(item_type)))).alias("item"),
         )
-        if min_count is not None:
-            thr_col = F.lit(int(min_count)).cast("bigint")
-        else:
-            thr_col = min_count_col(F.col("n_transactions"), min_support, count_floor)
-        thresholds = n_rows.withColumn("min_count", thr_col)
-
-        if keyed:
-            thresholds = thresholds.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(thresholds)
-            n_keys = thresholds.count()
-            thr_side = thresholds.select("_k", "min_count")
-            if n_keys <= BROADCAST_ROWS:
-                thr_side = F.broadcast(thr_side)
-
-            def keep_frequent(df: DataFrame) -> DataFrame:
-                return (
-                    df.join(thr_side, "_k")
-                    .where(F.col("support") >= F.col("min_count"))
-                    .drop("min_count")
-                )
+        counts = marked.groupBy(*kc, "item").agg(F.count(F.lit(1)).alias("support"))
+        counts = store.persist(counts, "counts")
 
-        else:
-            first = thresholds.collect()
-            n_total = first[0]["n_transactions"] if first else 0
-            m = (
-                int(min_count)
-                if min_count is not None
-                else min_count_value(n_total, min_support, count_floor)
-            )
-            thresholds = spark.createDataFrame(
-                [(int(n_total), int(m))], "n_transactions bigint, min_count bigint"
+    n_rows = counts.where(F.col("item").isNull()).select(
+        *kc, F.col("support").alias("n_transactions")
+    )
+    if min_count is not None:
+        thr_col = F.lit(int(min_count)).cast("bigint")
+    else:
+        thr_col = min_count_col(F.col("n_transactions"), min_support, count_floor)
+    thresholds = n_rows.withColumn("min_count", thr_col)
+
+    if keyed:
+        thr_side = thresholds.select("_k", "min_count")
+
+        def keep_frequent(df: DataFrame) -> DataFrame:
+            return (
+                df.join(thr_side, "_k")
+                .where(F.col("support") >= F.col("min_count"))
+                .drop("min_count")
             )
 
-            def keep_frequent(df: DataFrame) -> DataFrame:
-                return df.where(F.col("support") >= F.lit(m))
-
-        # Codes follow rising support within a key; the range-partitioned sort keeps it distributed.
-        coded = store.load("items")
-        if coded is None:
-            frequent = keep_frequent(counts.where(F.col("item").isNotNull()))
-            coded = store.persist(
-                frequent.orderBy(*kc, "support", "item").withColumn(
-                    "code", F.monotonically_increasing_id()
-                ),
-                "items",
-            )
-        n_frequent = coded.count()
+    else:
+        first = thresholds.collect()
+        n_total = first[0]["n_transactions"] if first else 0
+        m = (
+            int(min_count)
+            if min_count is not None
+            else min_count_value(n_total, min_support, count_floor)
+        )
+        thresholds = spark.createDataFrame(
+            [(int(n_total), int(m))], "n_transactions bigint, min_count bigint"
+        )
 
-        results: list[DataFrame] = []
-        if min_length <= 1:
-            results.append(
-                coded.select(*kc, F.array("item").alias("items"), "support",
-                             F.lit(1).alias("length"))
-            )
-        if (max_length is None or max_length >= 2) and n_frequent > 0:
-            rounds = _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store)
-            if rounds:
-                longer = rounds[0]
-                for r in rounds[1:]:
-                    longer = longer.unionByName(r)
-                results.append(_decode(longer, coded, n_frequent, keyed))
-
-        if results:
-            out = results[0]
-            for r in results[1:]:
-                out = out.unionByName(r)
-        else:
-            out = spark.createDataFrame(
-                [],
-                T.StructType(
-                    ([T.StructField("_k", clean.schema["_k"].dataType)] if keyed else [])
-                    + [
-                        T.StructField("items", T.ArrayType(item_type)),
-                        T.StructField("support", T.LongType()),
-                        T.StructField("length", T.IntegerType()),
-                    ]
-                ),
-            )
-        out = out.where(F.col("length") >= min_length)
-
-        def expose(df: DataFrame) -> DataFrame:
-            if not keyed:
-                return df
-            rest = [c for c in df.columns if c != "_k"]
-            return df.select(*[F.col("_k")[k].alias(k) for k in keys], *rest)
-
-        itemsets = out.select(*kc, "items", "support", F.col("length").cast("int"))
-        return MiningResult(
-            itemsets=expose(itemsets),
-            thresholds=expose(thresholds),
-            items=expose(coded.select(*kc, "item", "support", "code")),
+        def keep_frequent(df: DataFrame) -> DataFrame:
+            return df.where(F.col("support") >= F.lit(m))
+
+    # Codes follow rising support within a key; the range-partitioned sort keeps it distributed.
+    coded = store.load("items")
+    if coded is None:
+        frequent = keep_frequent(counts.where(F.col("item").isNotNull()))
+        coded = store.persist(
+            frequent.orderBy(*kc, "support", "item").withColumn(
+                "code", F.monotonically_increasing_id()
+            ),
+            "items",
         )
-    finally:
-        # The returned frames read written tables or small cached aggregates; the
-        # cleaned baskets are only needed while the rounds run.
-        clean.unpersist()
+    n_frequent = coded.count()
 
+    results: list[DataFrame] = []
+    if min_length <= 1:
+        results.append(
+            coded.select(*kc, F.array("item").alias("items"), "support",
+                         F.lit(1).alias("length"))
+        )
+    if (max_length is None or max_length >= 2) and n_frequent > 0:
+        rounds = _rounds(clean, coded, keyed, keep_frequent, max_length, store)
+        if rounds:
+            longer = rounds[0]
+            for r in rounds[1:]:
+                longer = longer.unionByName(r)
+            results.append(_decode(longer, coded, keyed))
+
+    if results:
+        out = results[0]
+        for r in results[1:]:
+            out = out.unionByName(r)
+    else:
+        out = spark.createDataFrame(
+            [],
+            T.StructType(
+                ([T.StructField("_k", clean.schema["_k"].dataType)] if keyed else [])
+                + [
+                    T.StructField("items", T.ArrayType(item_type)),
+                    T.StructField("support", T.LongType()),
+                    T.StructField("length", T.IntegerType()),
+                ]
+            ),
+        )
+    out = out.where(F.col("length") >= min_length)
+
+    def expose(df: DataFrame) -> DataFrame:
+        if not keyed:
+            return df
+        rest = [c for c in df.columns if c != "_k"]
+        return df.select(*[F.col("_k")[k].alias(k) for k in keys], *rest)
+
+    itemsets = out.select(*kc, "items", "support", F.col("length").cast("int"))
+    return MiningResult(
+        itemsets=expose(itemsets),
+        thresholds=expose(thresholds),
+        items=expose(coded.select(*kc, "item", "support", "code")),
+    )
 
-def _encode(clean, coded, n_frequent, keyed, store):
+
+def _encode(clean, coded, keyed, store):
     """Baskets as sorted arrays of the codes of their frequent items (two or more)."""
     kc = ["_k"] if keyed else []
     side = coded.select(*kc, "item", "code")
-    if n_frequent <= BROADCAST_ROWS:
-        side = F.broadcast(side)
-    exploded = clean.withColumn("_bid", F.monotonically_increasing_id()).select(
+    exploded = clean.select(
         *kc, "_bid", F.explode("_items").alias("item")
     )
     encoded = (
@@ -317,12 +296,10 @@ def _encode(clean, coded, n_frequent, keyed, store):
     return store.persist(encoded, "encoded")
 
 
-def _decode(found: DataFrame, coded: DataFrame, n_frequent: int, keyed: bool) -> DataFrame:
+def _decode(found: DataFrame, coded: DataFrame, keyed: bool) -> DataFrame:
     """Replace each itemset's codes by its items, keeping the code order."""
     kc = ["_k"] if keyed else []
     side = coded.select(F.col("code").alias("x"), "item")
-    if n_frequent <= BROADCAST_ROWS:
-        side = F.broadcast(side)
     exploded = found.select(*kc, "codes", "support", "length",
                             F.posexplode("codes").alias("p", "x"))
     return (
@@ -333,22 +310,20 @@ def _decode(found: DataFrame, coded: DataFrame, n_frequent: int, keyed: bool) ->
     )
 
 
-def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
+def _rounds(clean, coded, keyed, keep_frequent, max_length, store):
     """Run the counting rounds; returns the frequent code sets of length 2 and up."""
     kc = ["_k"] if keyed else []
 
     def level1() -> DataFrame:
-        encoded = store.load("encoded") or _encode(clean, coded, n_frequent, keyed, store)
+        encoded = store.load("encoded") or _encode(clean, coded, keyed, store)
         return encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).select(
             *kc,
             F.array("x").alias("codes"),
             F.slice("_e", F.col("p") + 2, F.size("_e") - F.col("p") - 1).alias("tail"),
         ).where(F.size("tail") > 0)
 
-    def survivors(cand: DataFrame, freq: DataFrame, n_freq: int, length: int) -> DataFrame:
+    def survivors(cand: DataFrame, freq: DataFrame, length: int) -> DataFrame:
         side = freq.select(*kc, "codes")
-        if n_freq <= BROADCAST_ROWS:
-            side = F.broadcast(side)
         return store.persist(
             cand.where(F.size("tail") > 0).join(side, [*kc, "codes"], "left_semi"), f"rows_{length}"
         )
@@ -373,7 +348,7 @@ def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
             if not more_possible(n_freq, length):
                 return results
             # The earlier run stopped before writing this round's rows: rebuild them.
-            nxt = survivors(_extend(rows if rows is not None else level1(), keyed), freq, n_freq, length)
+            nxt = survivors(_extend(rows if rows is not None else level1(), keyed), freq, length)
         rows = nxt
     if rows is None:
         rows = level1()
@@ -394,47 +369,10 @@ def _rounds(clean, coded, n_frequent, keyed, keep_frequent, max_length, store):
         if not more_possible(n_freq, length):
             break
         # An empty set of surviving rows ends the next round at its count.
-        rows = survivors(cand, freq, n_freq, length)
+        rows = survivors(cand, freq, length)
     return results
 
 
 def frequent_itemsets(baskets: DataFrame, items: str = "items", keys=(), **kwargs) -> DataFrame:
     """Every frequent itemset with its exact support; see :func:`mine` for the arguments."""
     return mine(baskets, items, keys, **kwargs).itemsets
-
-
-def fpgrowth_itemsets(baskets: DataFrame, items: str = "items", *, min_support: float | None = None,
-                      min_count: int | None = None, min_length: int = 2,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Global frequent itemsets through MLlib's FP-growth, with the same semantics as :func:`mine`.
-
-    MLlib rounds ``minSupport * N`` up, so the rounded-down minimum count
-    ``m`` is passed as ``(m - 0.5) / N``; nulls and repeats inside a basket
-    are removed first, because MLlib rejects repeats and would count a null
-    as an item. MLlib cannot mine per key and builds each item group's tree
-    in one task, so :func:`mine` is the scalable route; this one serves as a
-    second, independent answer.
-    """
-    from pyspark.ml.fpm import FPGrowth
-
-    _validate(min_support, min_count, min_length, None)
-    spark = baskets.sparkSession
-    item_type = baskets.schema[items].dataType.elementType
-    empty_items = F.array().cast(T.ArrayType(item_type))
-    clean = baskets.select(
-        F.array_distinct(F.array_compact(F.coalesce(F.col(items), empty_items))).alias("items")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    n = clean.count()
-    m = int(min_count) if min_count is not None else min_count_value(n, min_support)
-    schema = T.StructType([T.StructField("items", T.ArrayType(item_type)),
-                           T.StructField("support", T.LongType()),
-                           T.StructField("length", T.IntegerType())])
-    if n == 0 or m > n:
-        clean.unpersist()
-        return spark.createDataFrame([], schema)
-    fp = FPGrowth(itemsCol="items", minSupport=(max(m, 1) - 0.5) / n)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    found = fp.fit(clean).freqItemsets
-    return found.select("items", F.col("freq").alias("support"),
-                        F.size("items").cast("int").alias("length")).where(F.col("length") >= min_length)

@@ -15,7 +15,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.mining import BROADCAST_ROWS
 
 
 def cms_cell(row: Column, item: Column, width: int) -> Column:
@@ -35,9 +34,7 @@ def cms_estimate(keys: DataFrame, item: str, sketch: DataFrame, width: int, dept
     probes = keys.select(F.col(item).alias("item")).distinct().select(
         "item", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
     ).withColumn("cell", cms_cell(F.col("row"), F.col("item"), width))
-    # The sketch has at most width * depth rows whatever the input size.
-    side = F.broadcast(sketch) if width * depth <= BROADCAST_ROWS else sketch
-    return probes.join(side, ["row", "cell"]).groupBy("item").agg(
+    return probes.join(sketch, ["row", "cell"]).groupBy("item").agg(
         F.min("count").alias("estimate")
     )
 

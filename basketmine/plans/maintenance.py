@@ -53,6 +53,10 @@ class BatchLog:
     def applied(self) -> set[str]:
         return {e["batch"] for e in self.entries()}
 
+    def days(self) -> set[str]:
+        """Every day of every applied batch; a batch of several days is named by all of them."""
+        return {day for batch in self.applied() for day in batch.split(",")}
+
     def latest(self) -> dict | None:
         entries = self.entries()
         if not entries:
@@ -147,7 +151,8 @@ def daily_partials(spark: SparkSession, rows: DataFrame, folder: str) -> DataFra
     path = f"{folder.rstrip('/')}/partials-{uuid.uuid4().hex}"
     receipt_partials_by(rows, F.to_date("arrived_at").cast("string").alias("day")).write.partitionBy(
         "day").mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # Partition values read back as dates; the batch log knows days by their text.
+    return spark.read.parquet(path).withColumn("day", F.col("day").cast("string"))
 
 
 def receipt_partials_by(rows: DataFrame, batch: F.Column) -> DataFrame:
@@ -162,8 +167,9 @@ def receipt_partials_by(rows: DataFrame, batch: F.Column) -> DataFrame:
 
 
 def _apply_days(spark: SparkSession, table: BasketTable, partials: DataFrame, days: list[str]) -> None:
-    part = partials.where(F.col("day").isin(days)).drop("day")
-    table.apply_partials(days[0], part)
+    new = [d for d in days if d not in table.log.days()]
+    if new:
+        table.apply_partials(",".join(new), partials.where(F.col("day").isin(new)).drop("day"))
 
 
 def upsert_basket_table(spark: SparkSession, folder: str, table_dir: str | None = None,
@@ -201,13 +207,13 @@ def incremental_pattern_refresh(spark: SparkSession, folder: str, fraction: floa
     for seq, start in enumerate(range(0, len(days), days_per_batch), start=1):
         group = days[start:start + days_per_batch]
         _apply_days(spark, table, partials, group)
-        if group[0] in done:
+        if ",".join(group) in done:
             continue
         found = mine(table.current().select("items"), min_support=fraction).itemsets
         path = outputs.new_version_path()
         found.select(pattern_string("items").alias("pattern"), "support",
                      F.col("length").alias("n_items")).write.mode("errorifexists").parquet(path)
-        outputs.record(group[0], path, seq)
+        outputs.record(",".join(group), path, seq)
     latest = outputs.latest()
     if latest is None:
         return spark.createDataFrame([], "pattern string, support bigint, n_items int")

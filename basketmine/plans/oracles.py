@@ -448,15 +448,18 @@ SELECT list_min(items) AS item_a, list_max(items) AS item_b, support::BIGINT AS
 """
 
 PATTERN_SHIFT_BETWEEN_MONTHS_SQL = f"""
-WITH p AS (SELECT k, {pattern_of('items')} AS pattern, support FROM ({levelwise_sql(
+WITH p AS (SELECT k, {pattern_of('items')} AS pattern FROM ({levelwise_sql(
     "SELECT * FROM (" + _MONTH_TX + ") WHERE k IN ('2026-02', '2026-05')",
     "SELECT * FROM (" + _MONTH_ITEMS + ") WHERE k IN ('2026-02', '2026-05')",
     fraction=0.002, max_len=2)})),
-a AS (SELECT pattern, support FROM p WHERE k = '2026-02'), b AS (SELECT pattern, support FROM p WHERE k = '2026-05')
-SELECT coalesce(a.pattern, b.pattern) AS pattern, coalesce(a.support, 0)::BIGINT AS support_a,
-       coalesce(b.support, 0)::BIGINT AS support_b,
-       CASE WHEN a.pattern IS NULL THEN 'new' WHEN b.pattern IS NULL THEN 'gone' ELSE 'kept' END AS status
-FROM a FULL OUTER JOIN b ON a.pattern = b.pattern
+i AS ({_MONTH_ITEMS}),
+pairs AS (SELECT x.k, least(x.item::VARCHAR, y.item::VARCHAR) || ' ' || greatest(x.item::VARCHAR, y.item::VARCHAR) AS pattern
+          FROM i x JOIN i y ON x.tid = y.tid AND x.item < y.item WHERE x.k IN ('2026-02', '2026-05'))
+SELECT pattern, count(*) FILTER (WHERE k = '2026-02')::BIGINT AS support_a,
+       count(*) FILTER (WHERE k = '2026-05')::BIGINT AS support_b,
+       CASE WHEN pattern NOT IN (SELECT pattern FROM p WHERE k = '2026-02') THEN 'new'
+            WHEN pattern NOT IN (SELECT pattern FROM p WHERE k = '2026-05') THEN 'gone' ELSE 'kept' END AS status
+FROM pairs WHERE pattern IN (SELECT pattern FROM p) GROUP BY pattern
 """
 
 BUILD_BASKET_TABLE_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from basketmine.functions.patterns import pattern_string
 from basketmine.operators import patterns as P
-from basketmine.operators.mining import BROADCAST_ROWS, TableStore, mine
+from basketmine.operators.mining import TableStore, mine
 from basketmine.session import fresh_path
 from basketmine.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def basket_table(scan_rows: DataFrame) -> DataFrame:
         F.min("customer_id").alias("customer_id"),
         F.min("scanned_at").alias("first_scan"),
         F.array_sort(F.collect_set(sold_item())).alias("items"),
-        F.countDistinct("line_no").cast("int").alias("n_lines"),
+        F.size(F.collect_set("line_no")).alias("n_lines"),
         F.max("arrived_at").alias("last_arrival"),
     )
 
@@ -94,8 +94,6 @@ def mine_by_store(spark: SparkSession, folder: str, fraction: float = FRACTION,
     result = mine(receipt_baskets(scans(spark, folder)), keys=["store_id"],
                   min_support=fraction, count_floor=floor_count)
     thr = result.thresholds.select("store_id", "min_count")
-    if thr.count() <= BROADCAST_ROWS:
-        thr = F.broadcast(thr)
     return _pattern_rows(result.itemsets, ["store_id"]).join(thr, "store_id").select(
         "store_id", "pattern", "support", "min_count"
     )
@@ -243,7 +241,7 @@ def pair_affinity(spark: SparkSession, folder: str, fraction: float = 0.001) ->
         nb, "item_b", "left")
     return scored.select(
         "item_a", "item_b", "name_a", "name_b", "support_ab",
-        (F.col("support_ab") * F.lit(n) / (F.col("support_a") * F.col("support_b"))).alias("lift"),
+        (F.col("support_ab") * F.lit(n) / (F.col("support_a").cast("double") * F.col("support_b"))).alias("lift"),
         (F.col("support_ab") / (F.col("support_a") + F.col("support_b") - F.col("support_ab"))).alias(
             "jaccard"),
     )
@@ -260,20 +258,19 @@ def customer_item_pairs(spark: SparkSession, folder: str, fraction: float = 0.05
 
 def pattern_shift_between_months(spark: SparkSession, folder: str, month_a: str = "2026-02",
                                  month_b: str = "2026-05", fraction: float = 0.002) -> DataFrame:
-    """Frequent pairs of two months side by side: new, gone or kept, with both supports."""
+    """Pairs frequent in either of two months: new, gone or kept, with their counts in both."""
     baskets = receipt_baskets(scans(spark, folder)).where(F.col("month").isin(month_a, month_b))
     result = mine(baskets, keys=["month"], min_support=fraction, max_length=2)
-    found = result.itemsets.select("month", pattern_string("items").alias("pattern"), "support")
-    a = found.where(F.col("month") == month_a).select("pattern", F.col("support").alias("support_a"))
-    b = found.where(F.col("month") == month_b).select("pattern", F.col("support").alias("support_b"))
-    both = a.join(b, "pattern", "full")
-    return both.select(
-        "pattern",
-        F.coalesce("support_a", F.lit(0)).cast("bigint").alias("support_a"),
-        F.coalesce("support_b", F.lit(0)).cast("bigint").alias("support_b"),
-        F.when(F.col("support_a").isNull(), "new").when(F.col("support_b").isNull(), "gone")
-        .otherwise("kept").alias("status"),
-    )
+    frequent = result.itemsets.groupBy(F.array_min("items").alias("a"), F.array_max("items").alias("b")).agg(
+        F.bool_or(F.col("month") == month_a).alias("in_a"), F.bool_or(F.col("month") == month_b).alias("in_b"))
+    # A pair below one month's threshold still has a count there, so the pairs are counted again in both months.
+    held = baskets.select("month", "items", F.explode("items").alias("a")).join(frequent, "a").where(
+        F.array_contains("items", F.col("b")))
+    in_month = lambda month: F.count(F.when(F.col("month") == month, 1))
+    return held.groupBy("a", "b", "in_a", "in_b").agg(
+        in_month(month_a).alias("support_a"), in_month(month_b).alias("support_b")).select(
+        pattern_string(F.array("a", "b")).alias("pattern"), "support_a", "support_b",
+        F.when(~F.col("in_a"), "new").when(~F.col("in_b"), "gone").otherwise("kept").alias("status"))
 
 
 # --- recommendations ----------------------------------------------------------
@@ -291,8 +288,6 @@ def recommend(baskets: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     antecedents = rules.select(F.array_sort("antecedent").alias("antecedent")).distinct()
     ante_items = antecedents.select("antecedent", F.size("antecedent").alias("_len"),
                                     F.explode("antecedent").alias("item"))
-    if ante_items.count() <= BROADCAST_ROWS:
-        ante_items = F.broadcast(ante_items)
     pairs = baskets.select("txn_id", F.explode("items").alias("item"))
     contained = (
         pairs.join(ante_items, "item")

@@ -9,7 +9,6 @@ two or more items held by at least ``max(1, floor(N * fraction))`` lines.
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +24,8 @@ from basketmine.operators import projection as J
 from basketmine.operators.mining import TableStore, mine
 from basketmine.session import fresh_path
 from basketmine.sources.tables import read_table
-from basketmine.sources.text import read_pattern_lines, write_patterns
+from basketmine.sources.text import read_pattern_lines, read_transactions, write_patterns
 
-log = logging.getLogger("basketmine")
 
 FRACTION = 0.01
 NUM_GROUPS = 16
@@ -208,13 +206,14 @@ def mine_text_transactions(spark: SparkSession, folder: str, fraction: float = F
     """The main job: mine every frequent set of two or more tokens and write it out.
 
     Patterns are written as ``(pattern,support)`` lines into a new folder (the
-    write fails if it exists); the pattern count is logged.
+    write fails if it exists), and their number is printed.
     """
-    patterns = _patterns(mine_lines(spark, folder, fraction))
-    path = out_path or fresh_path(spark, "patterns")
+    return _report(_patterns(mine_lines(spark, folder, fraction)), out_path or fresh_path(spark, "patterns"))
+
+
+def _report(patterns: DataFrame, path: str) -> DataFrame:
     write_patterns(patterns, path, style="tuple")
-    written = spark.read.text(path)
-    log.info("found %d frequent patterns, written to %s", written.count(), path)
+    print(f"{patterns.sparkSession.read.text(path).count()} frequent patterns written to {path}")
     return patterns
 
 
@@ -348,17 +347,51 @@ CARRIER_BAG = "Reusable Carrier Bag"
 
 
 def itemsets_containing(baskets: DataFrame, item, min_count: int) -> DataFrame:
-    """Frequent sets of two or more that contain ``item``, mined from its baskets only.
+    """Frequent sets that contain ``item``, or all items of a list, and at least one more.
 
-    Baskets without the item cannot hold such a set, so only baskets holding
-    it are mined (with the item removed and single items allowed), then the
-    item is added back. ``min_count`` must come from all transactions.
+    Baskets without the given items cannot hold such a set, so only baskets
+    holding them are mined (with those removed and single items allowed), then
+    they are added back. ``min_count`` must come from all transactions.
     """
-    holding = baskets.where(F.array_contains("items", F.lit(item))).select(
-        F.array_remove("items", F.lit(item)).alias("items")
-    )
+    given = F.array(*(F.lit(i) for i in (item if isinstance(item, (list, tuple, set)) else [item])))
+    holding = baskets.where(F.size(F.array_except(given, "items")) == 0).select(F.array_except("items", given).alias("items"))
     found = mine(holding, min_count=min_count, min_length=1).itemsets
-    return found.select(F.concat(F.array(F.lit(item)), "items").alias("items"), "support")
+    return found.select(F.concat(given, "items").alias("items"), "support")
+
+
+def itemsets_extending_set(spark: SparkSession, folder: str, fraction: float = FRACTION,
+                           given: list[str] | None = None) -> DataFrame:
+    """Frequent token sets that hold all of ``given`` and more; by default the best-selling pair is given."""
+    lines = lines_table(spark, folder)
+    baskets = line_baskets(lines)
+    m = min_count_value(lines.count(), fraction)
+    if given is None:
+        pairs = mine(baskets, min_count=m, max_length=2).itemsets
+        best = pairs.orderBy(F.desc("support"), pattern_string("items")).first()
+        if best is None:
+            return spark.createDataFrame([], "pattern string, support bigint")
+        given = best["items"]
+    found = itemsets_containing(baskets, given, m)
+    return found.select(pattern_string("items").alias("pattern"), "support")
+
+
+def frequent_items_by_occurrence(spark: SparkSession, folder: str, fraction: float = FRACTION) -> DataFrame:
+    """Tokens that occur at least the minimum count of times, repeats inside a line included."""
+    lines = lines_table(spark, folder)
+    tokens = lines.select(split_tokens("value").alias("items"))
+    return I.frequent_items(tokens, min_count=min_count_value(lines.count(), fraction), distinct=False)
+
+
+def mine_text_folder(spark: SparkSession, path: str, delimiter: str = " ", fraction: float = FRACTION,
+                     out_path: str | None = None) -> DataFrame:
+    """Mine a folder of transaction text files whose items are split at a delimiter pattern.
+
+    Patterns are written as ``(pattern,support)`` lines into a new folder (the
+    write fails if it exists), and their number is printed.
+    """
+    lines = read_transactions(spark, path)
+    patterns = _patterns(mine(lines.select(split_tokens("value", delimiter).alias("items")), min_support=fraction))
+    return _report(patterns, out_path or fresh_path(spark, "patterns"))
 
 
 def itemsets_containing_item(spark: SparkSession, folder: str, fraction: float = FRACTION,

@@ -1,15 +1,13 @@
 """Structured Streaming jobs over arriving scans, search events and transaction files.
 
-Every job reads its source with ``readStream`` and hands each micro-batch to
-``foreachBatch``, which merges it into a stored state table keyed by the
-source's identity (``(txn_id, line_no)`` for scans, ``event_id`` for search
-events): new keys are appended, keys already stored are skipped. Applied
-micro-batch ids are recorded in an append-only log next to the state, and the
-stream's own checkpoint remembers which input files were read. A restarted
-stream therefore neither loses nor double-counts a row, and the state never
-holds more than one row per key.
-
-Results are plain Spark queries over the state table, so they are exact
+Scans and search events are stored once per identity (``(txn_id, line_no)``
+for scans, ``event_id`` for search events) by Spark's own streaming
+deduplication and file sink, whose checkpoint covers the files read, the keys
+seen and the rows written. A restarted stream therefore neither loses nor
+double-counts a row. For many keys, set the session's
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+
+Results are plain Spark queries over the stored rows, so they are exact
 whenever they are read, and equal the batch answer once the stream has
 caught up.
 """
@@ -21,7 +19,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.utils import AnalysisException
 
 from basketmine.functions.patterns import pattern_string
 from basketmine.operators.mining import mine
@@ -30,7 +27,7 @@ from basketmine.plans.receipts import sold_item
 from basketmine.plans.search import related_queries_of
 from basketmine.plans.text_lines import line_baskets
 from basketmine.session import fresh_path
-from basketmine.sources.tables import read_table
+from basketmine.sources.tables import read_table, table_path
 
 SCAN_KEY = ["txn_id", "line_no"]
 
@@ -41,40 +38,25 @@ def delay_micros():
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder``."""
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the files of table ``name``: one file, or a folder that more files may arrive in."""
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern the path may name a file or a folder; a plain path must be a folder.
+    return reader.parquet(table_path(folder, name).removesuffix("t") + "[t]")
 
 
-class KeyedState:
-    """A stored table holding one row per key, fed by micro-batches exactly once."""
+def distinct_rows(stream: DataFrame, key: list[str], state_dir: str) -> DataFrame:
+    """Store the stream's rows once per key, processing everything available now, and return all stored rows.
 
-    def __init__(self, spark: SparkSession, folder: str, key: list[str], schema):
-        self.spark = spark
-        self.path = f"{folder.rstrip('/')}/rows"
-        self.key = key
-        self.schema = schema
-        self.log = BatchLog(spark, f"{folder.rstrip('/')}/batches")
-
-    def rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the batch's rows with new keys; returns those new rows."""
-        tag = str(batch_id)
-        if tag in self.log.applied():
-            return self.spark.createDataFrame([], self.schema)
-        fresh = batch.dropDuplicates(self.key).join(self.rows().select(*self.key), self.key, "left_anti")
-        fresh = fresh.select(*self.schema.names)
-        fresh.write.mode("append").parquet(self.path)
-        self.log.record(tag, self.path, batch_id + 1)
-        return fresh
+    Keys are remembered in the stream's state and files are committed with it,
+    so a stop at any point neither loses nor repeats a row.
+    """
+    path = f"{state_dir}/rows"
+    query = (stream.dropDuplicates(key).writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -88,22 +70,16 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _scan_state(spark: SparkSession, folder: str, state_dir: str | None, files_per_batch: int | None,
-                keep=None) -> tuple[KeyedState, str]:
+def stored_scans(spark: SparkSession, folder: str, state_dir: str | None, files_per_batch: int | None) -> DataFrame:
     state_dir = (state_dir or fresh_path(spark, "scan-stream")).rstrip("/")
-    stream = table_stream(spark, folder, "receipt_items", files_per_batch)
-    if keep is not None:
-        stream = stream.where(keep)
-    state = KeyedState(spark, state_dir, SCAN_KEY, stream.schema)
-    run_stream(stream, lambda df, bid: state.merge(df, bid), f"{state_dir}/checkpoint")
-    return state, state_dir
+    return distinct_rows(table_stream(spark, folder, "receipt_items", files_per_batch), SCAN_KEY, state_dir)
 
 
 def stream_item_counts(spark: SparkSession, folder: str, state_dir: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Per product: receipts holding it on a sold scan, and units over its distinct scans."""
-    state, _ = _scan_state(spark, folder, state_dir, files_per_batch)
-    sold = state.rows().where((F.col("qty") > 0) & F.col("item_id").isNotNull())
+    rows = stored_scans(spark, folder, state_dir, files_per_batch)
+    sold = rows.where((F.col("qty") > 0) & F.col("item_id").isNotNull())
     return sold.groupBy("item_id").agg(
         F.countDistinct("txn_id").alias("receipts"), F.sum("qty").cast("bigint").alias("units")
     )
@@ -112,9 +88,9 @@ def stream_item_counts(spark: SparkSession, folder: str, state_dir: str | None =
 def stream_late_scan_report(spark: SparkSession, folder: str, state_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
     """Per arrival day: distinct scans, how many were over 1 and 48 hours late, and the worst delay."""
-    state, _ = _scan_state(spark, folder, state_dir, files_per_batch)
+    rows = stored_scans(spark, folder, state_dir, files_per_batch)
     delay = delay_micros() / F.lit(3_600_000_000.0)
-    return state.rows().withColumn("delay_h", delay).groupBy(
+    return rows.withColumn("delay_h", delay).groupBy(
         F.to_date("arrived_at").alias("arrival_day")
     ).agg(
         F.count(F.lit(1)).alias("scans"),
@@ -127,9 +103,10 @@ def stream_late_scan_report(spark: SparkSession, folder: str, state_dir: str | N
 def stream_hourly_top_items(spark: SparkSession, folder: str, k: int = 5, state_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
     """For every hour, the ``k`` products on the most receipts (ties to the smaller id)."""
-    state, _ = _scan_state(spark, folder, state_dir, files_per_batch)
-    sold = state.rows().where((F.col("qty") > 0) & F.col("item_id").isNotNull())
-    hour = F.date_trunc("hour", "scanned_at").cast("timestamp_ntz")
+    rows = stored_scans(spark, folder, state_dir, files_per_batch)
+    sold = rows.where((F.col("qty") > 0) & F.col("item_id").isNotNull())
+    # Taking off minutes and seconds leaves the wall-clock hour alone, whatever the session's time zone.
+    hour = F.expr("scanned_at - make_dt_interval(0, 0, minute(scanned_at), extract(SECOND FROM scanned_at))")
     counts = sold.groupBy(hour.alias("hour"), "item_id").agg(
         F.countDistinct("txn_id").alias("receipts"))
     w = Window.partitionBy("hour").orderBy(F.desc("receipts"), F.asc("item_id"))
@@ -159,53 +136,38 @@ def stream_daily_frequent_pairs(spark: SparkSession, folder: str, fraction: floa
                                 files_per_batch: int | None = None) -> DataFrame:
     """Each scan day's frequent product pairs; scans arriving over 48 hours late are ignored.
 
-    A day is mined and its pairs appended to the output once the newest
-    arrival seen is past the day's end plus the lateness bound (and one more
-    day for receipts crossing midnight); days still open when the input ends
-    are mined then.
+    A day is final once the newest arrival is past the day's end plus the
+    lateness bound (and one more day for receipts crossing midnight). Final
+    days are mined once and stored, one partition each, so a repeated write
+    replaces its own rows. Days still open are mined for the result only and
+    again on the next run.
     """
     state_dir = (state_dir or fresh_path(spark, "daily-pairs")).rstrip("/")
     on_time = delay_micros() <= F.lit(LATENESS_HOURS * 3_600_000_000)
     stream = table_stream(spark, folder, "receipt_items", files_per_batch).where(on_time)
-    state = KeyedState(spark, f"{state_dir}/scans", SCAN_KEY, stream.schema)
-    emitted = BatchLog(spark, f"{state_dir}/days")
+    kept = distinct_rows(stream, SCAN_KEY, f"{state_dir}/scans")
+    final = BatchLog(spark, f"{state_dir}/days")
     out_path = f"{state_dir}/pairs"
 
-    def emit(days: list[str]) -> None:
-        days = [d for d in days if d not in emitted.applied()]
-        if not days:
-            return
-        kept = state.rows()
-        receipts = kept.groupBy("txn_id").agg(
-            F.to_date(F.min("scanned_at")).cast("string").alias("day"),
-            F.collect_set(sold_item()).alias("items"))
-        chosen = receipts.where(F.col("day").isin(days))
-        found = mine(chosen, keys=["day"], min_support=fraction, max_length=2).itemsets
-        found.select(F.col("day").cast("date").alias("day"), pattern_string("items").alias("pattern"),
-                     "support").write.mode("append").parquet(out_path)
-        for d in days:
-            emitted.record(d, out_path, 0)
-
-    def closed_days(horizon: dt.datetime | None) -> list[str]:
-        days = state.rows().select(F.to_date("scanned_at").cast("string").alias("d")).distinct()
-        names = sorted(r["d"] for r in days.collect() if r["d"] is not None)
-        if horizon is None:
-            return names
-        limit = horizon - dt.timedelta(hours=LATENESS_HOURS + 24)
-        return [d for d in names if dt.datetime.fromisoformat(d) + dt.timedelta(days=1) <= limit]
+    receipts = kept.groupBy("txn_id").agg(F.to_date(F.min("scanned_at")).alias("day"), F.collect_set(sold_item()).alias("items"))
+    newest = kept.agg(F.max("arrived_at").alias("m")).first()["m"]
+    days = sorted(r["day"] for r in receipts.select("day").distinct().collect())
+    closed = [d for d in days if dt.datetime.combine(d, dt.time()) + dt.timedelta(days=2, hours=LATENESS_HOURS) <= newest]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch, batch_id)
-        newest = state.rows().agg(F.max("arrived_at").alias("m")).first()["m"]
-        if newest is not None:
-            emit(closed_days(newest))
+    def pairs(of: list[dt.date]) -> DataFrame:
+        found = mine(receipts.where(F.col("day").isin(of)), keys=["day"], min_support=fraction, max_length=2).itemsets
+        return found.select("day", pattern_string("items").alias("pattern"), "support")
 
-    run_stream(stream, handle, f"{state_dir}/checkpoint")
-    emit(closed_days(None))
-    try:
-        return spark.read.parquet(out_path)
-    except AnalysisException:
-        return spark.createDataFrame([], "day date, pattern string, support bigint")
+    due = [d for d in closed if d.isoformat() not in final.days()]
+    if due:
+        pairs(due).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out_path)
+        final.record(",".join(d.isoformat() for d in due), out_path, 0)
+    result = spark.createDataFrame([], "day date, pattern string, support bigint")
+    if closed:
+        stored = spark.read.schema("pattern string, support bigint, day date").parquet(out_path)
+        result = stored.select("day", "pattern", "support")
+    open_days = [d for d in days if d not in closed]
+    return result.union(pairs(open_days)) if open_days else result
 
 
 def stream_related_queries(spark: SparkSession, folder: str, fraction: float = 0.01,
@@ -214,9 +176,7 @@ def stream_related_queries(spark: SparkSession, folder: str, fraction: float = 0
     """Frequent query sets over the search event stream, events counted once by ``event_id``."""
     state_dir = (state_dir or fresh_path(spark, "search-stream")).rstrip("/")
     stream = table_stream(spark, folder, "search_events", files_per_batch)
-    state = KeyedState(spark, state_dir, ["event_id"], stream.schema)
-    run_stream(stream, lambda df, bid: state.merge(df, bid), f"{state_dir}/checkpoint")
-    return related_queries_of(state.rows(), fraction)
+    return related_queries_of(distinct_rows(stream, ["event_id"], state_dir), fraction)
 
 
 def text_file_stream(spark: SparkSession, input_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -232,21 +192,19 @@ def mine_text_file_stream(spark: SparkSession, input_dir: str, fraction: float =
     """Watch ``input_dir`` for transaction files and keep the pattern result current.
 
     Each new file is read exactly once (the stream checkpoint lists what was
-    read); its lines are appended to the stored lines, and after every file
+    read); its lines are stored in a folder of their batch, and after every
     batch the patterns over all lines so far are rewritten to a new folder.
     """
     state_dir = (state_dir or fresh_path(spark, "text-stream")).rstrip("/")
     lines_path = f"{state_dir}/lines"
-    batches = BatchLog(spark, f"{state_dir}/batches")
     outputs = BatchLog(spark, f"{state_dir}/patterns")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
-        if tag not in batches.applied():
-            batch.select("value").write.mode("append").parquet(lines_path)
-            batches.record(tag, lines_path, batch_id + 1)
         if tag in outputs.applied():
             return
+        # A batch repeated after a stop overwrites its own folder, so its lines count once.
+        batch.select("value").write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id}")
         lines = spark.read.schema("value string").parquet(lines_path)
         found = mine(line_baskets(lines), min_support=fraction).itemsets
         path = outputs.new_version_path()

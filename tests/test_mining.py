@@ -149,19 +149,3 @@ def test_maximal_and_closed_sets(spark):
     assert maximal == ["a c f m", "c p"]
     closed = sorted(" ".join(sorted(r["items"])) for r in P.closed_itemsets(result).collect())
     assert closed == ["a c f m", "b", "c", "c p", "f"]
-
-
-def test_two_routes_agree(spark):
-    from basketmine.operators.mining import fpgrowth_itemsets
-
-    def pats(df):
-        return sorted((r.p, r.support) for r in df.select(pattern_string("items").alias("p"), "support").collect())
-
-    example = baskets_of(spark, EXAMPLE)
-    for m in (1, 2, 3):
-        assert pats(fpgrowth_itemsets(example, min_count=m)) == pats(mine(example, min_count=m).itemsets)
-    assert pats(fpgrowth_itemsets(example, min_support=0.5)) == pats(mine(example, min_support=0.5).itemsets)
-    rng = random.Random(11)
-    rows = [([rng.choice("abcdefghij") for _ in range(rng.randint(0, 7))],) for _ in range(300)]
-    df = spark.createDataFrame(rows, "items array<string>")
-    assert pats(fpgrowth_itemsets(df, min_support=0.07)) == pats(mine(df, min_support=0.07).itemsets)

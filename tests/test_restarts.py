@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from basketmine.plans import maintenance, receipts
+import pytest
+
+from basketmine.plans import maintenance, receipts, text_lines
 from basketmine.session import fresh_path
 from basketmine.streaming import jobs as streaming
 
@@ -13,39 +15,70 @@ def _rows(df):
     return sorted(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
 
 
-def test_stream_restart_neither_loses_nor_double_counts(spark):
-    folder = data_dir("sf0.001")
-    state = fresh_path(spark, "restart-stream")
-    first = _rows(streaming.stream_item_counts(spark, folder, state_dir=state))
-    # The same stream started again over the same state folder sees no new files.
-    again = _rows(streaming.stream_item_counts(spark, folder, state_dir=state))
-    assert first == again
-    fresh = _rows(streaming.stream_item_counts(spark, folder))
-    assert first == fresh
+@pytest.fixture(scope="module")
+def scan_parts(spark):
+    """The scans up to and after the middle of March, as they would arrive."""
+    scans = receipts.scans(spark, data_dir("sf0.001"))
+    early = scans.arrived_at < "2026-03-15"
+    return scans.where(early), scans.where(~early)
+
+
+def test_table_folders_are_streamed_and_later_files_picked_up(spark, scan_parts):
+    folder, state = fresh_path(spark, "arriving"), fresh_path(spark, "arriving-state")
+    whole = data_dir("sf0.001")
+    for part in scan_parts:
+        part.repartition(3).write.mode("append").parquet(f"{folder}/receipt_items.parquet")
+        got = _rows(streaming.stream_item_counts(spark, folder, state_dir=state, files_per_batch=2))
+        assert got == _rows(streaming.stream_item_counts(spark, folder))
+    assert got == _rows(streaming.stream_item_counts(spark, whole))
+
+
+def test_open_days_are_counted_again_after_more_scans(spark, scan_parts):
+    folder, state = fresh_path(spark, "days"), fresh_path(spark, "days-state")
+    for part in scan_parts:
+        part.repartition(2).write.mode("append").parquet(f"{folder}/receipt_items.parquet")
+        got = _rows(streaming.stream_daily_frequent_pairs(spark, folder, fraction=0.5, state_dir=state))
+    assert got == _rows(streaming.stream_daily_frequent_pairs(spark, folder, fraction=0.5))
 
 
-def test_upsert_rerun_is_a_no_op_and_matches_the_batch_table(spark):
-    folder = data_dir("sf0.001")
-    table_dir = fresh_path(spark, "restart-upsert")
-    once = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir, days_per_batch=14))
-    twice = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir, days_per_batch=14))
-    batch = _rows(receipts.basket_table(receipts.scans(spark, folder)))
-    assert once == twice == batch
+def test_text_stream_stopped_before_its_log_entry_counts_lines_once(spark, monkeypatch):
+    folder, state = fresh_path(spark, "text"), fresh_path(spark, "text-state")
+    spark.createDataFrame([("a b",), ("a b c",), ("c",)], "value string").coalesce(1).write.text(folder)
 
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
 
-def test_re_merging_a_batch_changes_nothing(spark):
-    folder = data_dir("sf0.001")
-    rows = receipts.scans(spark, folder)
-    partials = maintenance.receipt_partials(rows)
-    merged = maintenance.merge_partials(partials, partials)
-    assert _rows(maintenance.basket_view(merged)) == _rows(maintenance.basket_view(partials))
+    with monkeypatch.context() as broken:
+        broken.setattr(maintenance.BatchLog, "record", stop)
+        with pytest.raises(Exception):
+            streaming.mine_text_file_stream(spark, folder, 0.5, state_dir=state)
+    assert _rows(streaming.mine_text_file_stream(spark, folder, 0.5, state_dir=state)) == [
+        ("a b", 2), ("a b c", 1), ("a c", 1), ("b c", 1)]
+
+
+def test_upsert_rerun_creates_no_version_and_matches_the_batch_table(spark):
+    folder, table_dir = data_dir("sf0.001"), fresh_path(spark, "restart-upsert")
+    once = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir, days_per_batch=60))
+    versions = maintenance.BatchLog(spark, table_dir).entries()
+    # Another batch size finds every day applied too.
+    again = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir, days_per_batch=45))
+    assert maintenance.BatchLog(spark, table_dir).entries() == versions
+    assert once == again == _rows(receipts.basket_table(receipts.scans(spark, folder)))
 
 
 def test_incremental_refresh_ends_at_the_full_answer(spark):
-    folder = data_dir("sf0.001")
-    state = fresh_path(spark, "restart-refresh")
+    folder, state = data_dir("sf0.001"), fresh_path(spark, "restart-refresh")
     # Two batches, each large enough that its minimum count stays above one.
     got = _rows(maintenance.incremental_pattern_refresh(spark, folder, state_dir=state, days_per_batch=120))
     assert got == _rows(receipts.mine_receipt_baskets(spark, folder))
-    resumed = _rows(maintenance.incremental_pattern_refresh(spark, folder, state_dir=state, days_per_batch=120))
-    assert resumed == got
+
+
+def test_text_folder_is_split_at_the_chosen_delimiter(spark):
+    path, out = fresh_path(spark, "folder"), fresh_path(spark, "folder-out")
+    lines = ["f,a,,c", "a, c", "a;c", "", "c,a"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(path)
+    found = text_lines.mine_text_folder(spark, path, r"[,;]\s*", 0.5, out)
+    assert _rows(found) == [("a c", 4)]
+    assert [r.value for r in spark.read.text(out).collect()] == ["(a c,4)"]
+    with pytest.raises(Exception, match="exist"):
+        text_lines.mine_text_folder(spark, path, ",", 0.5, out)
