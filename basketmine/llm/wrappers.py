@@ -1,10 +1,9 @@
 """Main-text extraction from web pages through wrappers inferred for each host.
 
 A page becomes a stream of container tags and text slots. Streams of one host
-are folded and aligned one after another into a union-free regular expression,
-the host's wrapper: stretches that only some pages have become optional groups,
-stretches that recur next to themselves become repeated groups, and running
-text becomes a slot. Each slot has a path, the containers around it. A wrapper
+are aligned one after another into a union-free regular expression, the host's
+wrapper: what only some pages have becomes an optional group, what recurs next
+to itself a repeated group, and running text a slot. Each slot has a path, the containers around it. A wrapper
 says which of its slots carry the host's articles; extraction reads those slots
 from each page.
 """
@@ -16,7 +15,9 @@ import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,8 +54,8 @@ CHROME_WORDS = frozenset("""ad ads advert adverts advertisement advertising aler
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 #: Without such a mark, the article is the innermost container that holds this share of a host's text.
 MAIN_SHARE = 0.6
-#: Longest run of tags that is looked for next to itself.
-LONGEST_REPEAT = 12
+#: Containers nested deeper than this are read as part of the one around them.
+DEEPEST = 100
 SLOT = "#"
 
 
@@ -110,95 +111,73 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
             step = label(tag, m["attributes"])
             if tag == "body":
                 path = [s for s in path if s == "html"]
-            if tag in CONTAINERS or is_chrome(step):
+            if (tag in CONTAINERS or is_chrome(step)) and len(path) < DEEPEST:
                 yield from block()
                 path.append(step)
     held.append(page[at:])
     yield from block()
 
 
-def stream(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
-    """The tags and slots that lead through ``paths``."""
-    tokens, now = [], ()
-    for path in [*paths, ()]:
-        same = next((i for i, (a, b) in enumerate(zip(now, path)) if a != b), min(len(now), len(path)))
-        tokens += [f"</{s}>" for s in reversed(now[same:])] + [f"<{s}>" for s in path[same:]]
-        if path:
-            tokens.append(SLOT)
-        now = path
-    return tuple(tokens)
-
-
-def fold(tokens: tuple) -> tuple:
-    """Turn stretches that recur next to themselves into repeated groups ("+", stretch), short ones first."""
-    for width in range(1, LONGEST_REPEAT + 1):
-        out: list = []
-        for token in tokens:
-            out.append(token)
-            tail = tuple(out[-width:])
-            before = out[-2 * width:-width]
-            if len(before) == width and tuple(before) == tail and not (width == 1 and isinstance(token, tuple)):
-                del out[-2 * width:]
-                out.append(("+", tail))
-            elif len(out) > width and out[-width - 1] == ("+", tail):
-                del out[-width:]
-        tokens = tuple(out)
-    return tokens
-
-
-def align(a: tuple, b: tuple) -> tuple:
-    """The wrapper that matches all that ``a`` and ``b`` match; what only one has becomes an optional group ("?", stretch)."""
+@dataclass(frozen=True)
+class Group:
+    """A part of a wrapper: a container with what it holds, or a text slot; it may recur or be left out."""
+    tag: str
+    inside: tuple[Group, ...] = ()
+    repeated: bool = False
+    optional: bool = False
+
+    def __str__(self) -> str:
+        text = SLOT if self.tag == SLOT else f"<{self.tag}>{''.join(map(str, self.inside))}</{self.tag}>"
+        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        return f"({text}){mark}" if mark else text
+
+
+def page_wrapper(paths: list[tuple[str, ...]]) -> tuple[Group, ...]:
+    """The wrapper that matches one page, from the paths of its blocks in order."""
+    groups = []
+    for tag, run in groupby(paths, key=lambda p: p[0] if p else SLOT):
+        rest = [p[1:] for p in run]
+        groups.append(Group(SLOT, repeated=len(rest) > 1) if tag == SLOT else Group(tag, page_wrapper(rest)))
+    return tuple(groups)
+
+
+def joined(a: Group, b: Group, *, repeated: bool, optional: bool) -> Group:
+    return Group(a.tag, align(a.inside, b.inside), a.repeated or b.repeated or repeated, optional)
+
+
+def align(a: tuple[Group, ...], b: tuple[Group, ...]) -> tuple[Group, ...]:
+    """The wrapper that matches all that ``a`` and ``b`` match.
+
+    Mismatches next to a group of the same tag show that the group recurs;
+    others are optional groups.
+    """
     if a == b:
         return a
-    groups = {n[1]: n for n in (*a, *b) if n[0] == "+" and isinstance(n, tuple)}
-
-    def plain(nodes: tuple) -> tuple[list, list]:
-        """Nodes without their optional groups, and which of them were optional; single cases of a known repeat join it."""
-        flat: list = []
-        for n in nodes:
-            flat += [(x, True) for x in n[1]] if isinstance(n, tuple) and n[0] == "?" else [(n, False)]
-        for body, group in groups.items():
-            i = 0
-            while i + len(body) <= len(flat):
-                if tuple(x for x, _ in flat[i:i + len(body)]) == body:
-                    flat[i:i + len(body)] = [(group, any(o for _, o in flat[i:i + len(body)]))]
-                i += 1
-        return [x for x, _ in flat], [o for _, o in flat]
-
-    (x, x_optional), (y, y_optional) = plain(a), plain(b)
-    merged: list[tuple] = []
-    for kind, i, j, k, l in SequenceMatcher(None, x, y, autojunk=False).get_opcodes():
+    found: list[Group] = []
+    for kind, i, j, k, l in SequenceMatcher(None, [g.tag for g in a], [g.tag for g in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            merged += [(n, o or p) for n, o, p in zip(x[i:j], x_optional[i:j], y_optional[k:l])]
+            found += [joined(x, y, repeated=False, optional=x.optional or y.optional) for x, y in zip(a[i:j], b[k:l])]
         else:
-            merged += [(n, True) for n in (*x[i:j], *y[k:l])]
-    out: list = []
-    for node, optional in merged:
-        if not optional:
-            out.append(node)
-        elif out and isinstance(out[-1], tuple) and out[-1][0] == "?":
-            out[-1] = ("?", (*out[-1][1], node))
+            found += [replace(g, optional=True) for g in (*a[i:j], *b[k:l])]
+    out: list[Group] = []
+    for group in found:
+        if out and out[-1].tag == group.tag and (out[-1].optional or group.optional):
+            out[-1] = joined(out[-1], group, repeated=True, optional=out[-1].optional and group.optional)
         else:
-            out.append(("?", (node,)))
+            out.append(group)
     return tuple(out)
 
 
-def slots(wrapper: tuple, path: list[str] | None = None) -> Iterator[tuple[str, ...]]:
+def slots(wrapper: tuple[Group, ...], path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
     """The path of every text slot in a wrapper."""
-    path = [] if path is None else path
-    for node in wrapper:
-        if isinstance(node, tuple):
-            yield from slots(node[1], path)
-        elif node == SLOT:
-            yield tuple(path)
-        elif node.startswith("</"):
-            if node[2:-1] in path:
-                del path[len(path) - 1 - path[::-1].index(node[2:-1]):]
+    for group in wrapper:
+        if group.tag == SLOT:
+            yield path
         else:
-            path.append(node[1:-1])
+            yield from slots(group.inside, (*path, group.tag))
 
 
-def article_slots(wrapper: tuple, sizes: dict[tuple[str, ...], int]) -> list[set[tuple[str, ...]]]:
+def article_slots(wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int]) -> list[set[tuple[str, ...]]]:
     """Paths of the slots that carry a host's articles; ``sizes`` has the characters seen in each.
 
     First the slots inside marked articles, then those of the container with
@@ -224,31 +203,34 @@ def article_slots(wrapper: tuple, sizes: dict[tuple[str, ...], int]) -> list[set
         root = best
 
 
-def as_nodes(value):
-    """A wrapper as read back from JSON, with tuples for lists."""
-    return tuple(map(as_nodes, value)) if isinstance(value, list) else value
+def to_lists(wrapper: tuple[Group, ...]) -> list:
+    return [[g.tag, to_lists(g.inside), g.repeated, g.optional] for g in wrapper]
+
+
+def from_lists(lists: list) -> tuple[Group, ...]:
+    return tuple(Group(tag, from_lists(inside), repeated, optional) for tag, inside, repeated, optional in lists)
 
 
 class Inference:
     """A host's wrapper so far, and how much text each slot has held."""
 
     def __init__(self):
-        self.wrapper: tuple | None = None
-        self.seen: set[tuple] = set()
+        self.wrapper: tuple[Group, ...] | None = None
+        self.seen: set[tuple[Group, ...]] = set()
         self.sizes: Counter = Counter()
 
-    def add(self, wrapper: tuple, sizes: dict[tuple[str, ...], int]) -> None:
+    def add(self, wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int]) -> None:
         self.sizes.update(sizes)
         if wrapper not in self.seen:
             self.seen.add(wrapper)
             self.wrapper = wrapper if self.wrapper is None else align(self.wrapper, wrapper)
 
     def row(self) -> tuple[str, str]:
-        return json.dumps(self.wrapper or ()), json.dumps([[list(p), n] for p, n in sorted(self.sizes.items())])
+        return json.dumps(to_lists(self.wrapper or ())), json.dumps([[list(p), n] for p, n in sorted(self.sizes.items())])
 
 
 def infer_wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
-    """(host, wrapper, article) for each host: its wrapper and its article paths, both as JSON.
+    """(host, wrapper, article) for each host: its wrapper as an expression and its article paths as JSON.
 
     Each task aligns its own pages; the partial wrappers are then aligned in
     two steps, so no task sees more than a share of them.
@@ -262,20 +244,21 @@ def infer_wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
                 for path, block in blocks(text):
                     sizes[path] += len(block)
                     paths.append(path)
-                hosts[name].add(fold(stream(paths)), sizes)
+                hosts[name].add(page_wrapper(paths), sizes)
         if hosts:
             yield pd.DataFrame([(n, *h.row()) for n, h in hosts.items()], columns=["host", "wrapper", "sizes"])
 
     def together(parts: pd.DataFrame) -> pd.DataFrame:
         whole = Inference()
         for wrapper, sizes in sorted(zip(parts["wrapper"], parts["sizes"])):
-            whole.add(as_nodes(json.loads(wrapper)), {tuple(p): n for p, n in json.loads(sizes)})
+            whole.add(from_lists(json.loads(wrapper)), {tuple(p): n for p, n in json.loads(sizes)})
         return pd.DataFrame([(parts["host"].iloc[0], *whole.row())], columns=["host", "wrapper", "sizes"])
 
     def finish(parts: pd.DataFrame) -> pd.DataFrame:
         whole = together(parts)
-        article = article_slots(as_nodes(json.loads(whole["wrapper"][0])), {tuple(p): n for p, n in json.loads(whole["sizes"][0])})
-        return whole[["host", "wrapper"]].assign(article=json.dumps([sorted(map(list, paths)) for paths in article]))
+        article = article_slots(from_lists(json.loads(whole["wrapper"][0])), {tuple(p): n for p, n in json.loads(whole["sizes"][0])})
+        expression = "".join(map(str, from_lists(json.loads(whole["wrapper"][0]))))
+        return whole[["host"]].assign(wrapper=expression, article=json.dumps([sorted(map(list, paths)) for paths in article]))
 
     schema = "host string, wrapper string, sizes string"
     partial = pages.select(F.col(host).alias("host"), F.col(page).alias("page")).mapInPandas(of_pages, schema)
