@@ -8,7 +8,7 @@ extra item, so the work is linear in the number of patterns times their length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.patterns import pattern_string
@@ -33,6 +33,17 @@ def merge_patterns(shard_itemsets: DataFrame, items: str = "items", keys: list[s
     )
 
 
+def held_sets(baskets: DataFrame, sets: DataFrame, anchor: Column) -> DataFrame:
+    """Every basket (``items``) joined to every row of ``sets`` whose ``item_set`` it holds whole.
+
+    A basket meets only the sets whose ``anchor`` item it has. With the rarest
+    item of each set as anchor, few of those fail the check that follows.
+    """
+    located = baskets.withColumn("_anchor", F.explode("items"))
+    return located.join(sets.withColumn("_anchor", anchor), "_anchor").where(
+        F.size(F.array_except("item_set", "items")) == 0).drop("_anchor")
+
+
 def count_patterns(itemsets: DataFrame) -> DataFrame:
     return itemsets.agg(F.count(F.lit(1)).alias("n_patterns"))
 

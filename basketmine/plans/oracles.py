@@ -111,6 +111,17 @@ FREQUENT_ITEMS_SQL = f"SELECT item, support FROM ({TEXT_RANKS})"
 
 RANK_ITEMS_SQL = TEXT_RANKS
 
+FREQUENT_ITEMS_BY_OCCURRENCE_SQL = f"""
+SELECT item, occurrences FROM ({ITEM_OCCURRENCE_COUNTS_SQL})
+WHERE occurrences >= (SELECT greatest(1, floor(count(*) * 0.01::DOUBLE)) FROM txn_lines)
+"""
+
+ITEMSETS_EXTENDING_SET_SQL = f"""
+WITH p AS (SELECT items, {pattern_of('items')} AS pattern, support FROM ({_text_patterns()})),
+given AS (SELECT items FROM p WHERE len(items) = 2 ORDER BY support DESC, pattern LIMIT 1)
+SELECT pattern, support::BIGINT AS support FROM p, given WHERE len(p.items) > 2 AND list_has_all(p.items, given.items)
+"""
+
 ASSIGN_ITEM_GROUPS_SQL = f"""
 WITH r AS ({TEXT_RANKS}), w AS (SELECT greatest(1, ceil(count(*) / 16.0))::BIGINT AS width FROM r)
 SELECT item, rank, (rank // width)::BIGINT AS group_id, width FROM r, w
@@ -512,6 +523,45 @@ SELECT k::DATE AS day, {pattern_of('items')} AS pattern, support::BIGINT AS supp
     fraction=0.01, max_len=2)})
 """
 
+# --- merchandising ------------------------------------------------------------------
+
+PRODUCT_GROUPS_SQL = f"""
+WITH RECURSIVE p AS (SELECT list_sort(items) AS items, support FROM ({levelwise_sql(RECEIPT_TX, RECEIPT_ITEMS, fraction=0.005, min_len=1, max_len=2)})),
+n AS (SELECT count(*) AS n FROM ({RECEIPT_TX})),
+pairs AS (SELECT x.items[1] AS a, x.items[2] AS b FROM p x JOIN p a ON a.items = [x.items[1]] JOIN p b ON b.items = [x.items[2]]
+          JOIN n ON true WHERE len(x.items) = 2 AND x.support * n.n >= 3 * a.support * b.support),
+links AS (SELECT a, b FROM pairs UNION ALL SELECT b, a FROM pairs),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS item_id, min(b) AS group_id, count(*) AS group_size FROM reached GROUP BY a
+"""
+
+PATTERN_REVENUE_SQL = f"""
+WITH p AS ({levelwise_sql(RECEIPT_TX, RECEIPT_ITEMS, fraction=0.01)}),
+i AS ({RECEIPT_ITEMS}),
+held AS (SELECT items, support, tid FROM (SELECT items, support, unnest(items) AS item FROM p) JOIN i USING (item)
+         GROUP BY items, support, tid HAVING count(*) = len(items)),
+lines AS (SELECT DISTINCT ON (txn_id, line_no) * FROM receipt_items)
+SELECT {pattern_of('items')} AS pattern, support::BIGINT AS support,
+       sum(CASE WHEN unit_price IS NULL OR isnan(unit_price) THEN 0 ELSE qty * unit_price END) AS revenue
+FROM held JOIN lines ON txn_id = tid AND list_contains(items, item_id) WHERE qty > 0 GROUP BY items, support
+"""
+
+RULE_LIFT_BY_DISCOUNT_SQL = f"""
+WITH rules AS ({ASSOCIATION_RULES_SQL}),
+i AS (SELECT txn_id, item_id::VARCHAR AS item, bool_or(coalesce(NOT isnan(unit_price) AND list_price - unit_price >= 0.005, false)) AS reduced
+      FROM receipt_items LEFT JOIN products USING (item_id) WHERE qty > 0 AND item_id IS NOT NULL GROUP BY txn_id, item_id),
+a AS (SELECT DISTINCT antecedent, unnest(string_split(antecedent, ' ')) AS item FROM rules),
+held AS (SELECT antecedent, txn_id, bool_or(reduced) AS discounted FROM a JOIN i USING (item)
+         GROUP BY antecedent, txn_id HAVING count(*) = len(string_split(antecedent, ' '))),
+counted AS (SELECT r.antecedent, r.consequent, discounted, count(*) AS carriers, count(i.item) AS support
+            FROM rules r JOIN held USING (antecedent) LEFT JOIN i ON i.txn_id = held.txn_id AND i.item = r.consequent
+            GROUP BY ALL),
+sold AS (SELECT item, count(*) AS sold FROM i GROUP BY item)
+SELECT antecedent, consequent, discounted, carriers, support, support / carriers AS confidence,
+       support / carriers * (SELECT count(DISTINCT txn_id) FROM receipt_items) / sold AS lift
+FROM counted JOIN sold ON item = consequent
+"""
+
 # --- stored baskets --------------------------------------------------------------
 
 DEDUPE_BASKET_ITEMS_SQL = """
@@ -564,6 +614,8 @@ ORACLE_SQL = {
     "closed_itemsets": CLOSED_ITEMSETS_SQL,
     "basket_size_histogram": BASKET_SIZE_HISTOGRAM_SQL,
     "validate_transaction_files": VALIDATE_TRANSACTION_FILES_SQL,
+    "frequent_items_by_occurrence": FREQUENT_ITEMS_BY_OCCURRENCE_SQL,
+    "itemsets_extending_set": ITEMSETS_EXTENDING_SET_SQL,
     "itemsets_containing_item": ITEMSETS_CONTAINING_ITEM_SQL,
     "mine_group_shards": MINE_GROUP_SHARDS_SQL,
     "merge_shard_patterns": MERGE_SHARD_PATTERNS_SQL,
@@ -589,6 +641,9 @@ ORACLE_SQL = {
     "pattern_shift_between_months": PATTERN_SHIFT_BETWEEN_MONTHS_SQL,
     "build_basket_table": BUILD_BASKET_TABLE_SQL,
     "deduplicate_receipt_scans": DEDUPLICATE_RECEIPT_SCANS_SQL,
+    "product_groups": PRODUCT_GROUPS_SQL,
+    "pattern_revenue": PATTERN_REVENUE_SQL,
+    "rule_lift_by_discount": RULE_LIFT_BY_DISCOUNT_SQL,
     "dedupe_basket_items": DEDUPE_BASKET_ITEMS_SQL,
     "format_patterns": FORMAT_PATTERNS_SQL,
     "mine_basket_sets": MINE_BASKET_SETS_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from basketmine.functions.patterns import pattern_string
 from basketmine.operators import patterns as P
-from basketmine.operators.mining import TableStore, mine
+from basketmine.operators.mining import MiningResult, TableStore, mine
 from basketmine.session import fresh_path
 from basketmine.sources.tables import read_table
 
@@ -221,24 +221,22 @@ def association_rules(spark: SparkSession, folder: str, fraction: float = FRACTI
     )
 
 
+def pair_supports(result: MiningResult) -> DataFrame:
+    """Each frequent pair ``item_a < item_b`` with its support and those of its items."""
+    pairs = result.itemsets.where(F.col("length") == 2).select(
+        F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"), F.col("support").alias("support_ab"))
+    of = lambda side: result.items.select(F.col("item").alias(f"item_{side}"), F.col("support").alias(f"support_{side}"))
+    return pairs.join(of("a"), "item_a").join(of("b"), "item_b")
+
+
 def pair_affinity(spark: SparkSession, folder: str, fraction: float = 0.001) -> DataFrame:
     """Frequently co-bought pairs scored by lift and Jaccard similarity, with product names."""
-    result = mine(receipt_baskets(scans(spark, folder)), min_support=fraction, min_length=1,
-                  max_length=2)
+    result = mine(receipt_baskets(scans(spark, folder)), min_support=fraction, max_length=2)
     n = float(result.thresholds.first()["n_transactions"])
-    sets = result.itemsets
-    singles = sets.where(F.col("length") == 1).select(F.element_at("items", 1).alias("item"), "support")
-    pairs = sets.where(F.col("length") == 2).select(
-        F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"),
-        F.col("support").alias("support_ab"),
-    )
-    sa = singles.select(F.col("item").alias("item_a"), F.col("support").alias("support_a"))
-    sb = singles.select(F.col("item").alias("item_b"), F.col("support").alias("support_b"))
     products = read_table(spark, folder, "products")
     na = products.select(F.col("item_id").alias("item_a"), F.col("item_name").alias("name_a"))
     nb = products.select(F.col("item_id").alias("item_b"), F.col("item_name").alias("name_b"))
-    scored = pairs.join(sa, "item_a").join(sb, "item_b").join(na, "item_a", "left").join(
-        nb, "item_b", "left")
+    scored = pair_supports(result).join(na, "item_a", "left").join(nb, "item_b", "left")
     return scored.select(
         "item_a", "item_b", "name_a", "name_b", "support_ab",
         (F.col("support_ab") * F.lit(n) / (F.col("support_a").cast("double") * F.col("support_b"))).alias("lift"),
