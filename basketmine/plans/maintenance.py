@@ -1,31 +1,28 @@
-"""Keeping the stored basket table current as scans keep arriving.
+"""Keeping the stored basket table and its patterns current as scans keep arriving.
 
 Scans arrive in daily batches (by UTC date of ``arrived_at``), and a batch
 may add lines to receipts stored earlier: late receipts, second halves of
 split uploads, re-sent copies. Each receipt's summary is a merge of partial
-summaries (min, max, set unions), so merging a batch is a ``groupBy(txn_id)``
-over the stored rows plus the batch's partials, and merging the same batch
-twice changes nothing.
-
-Every applied batch writes a new version of the table to a fresh folder and
-records it in an append-only log; a restarted run reads the log, continues
-from the last version and skips the batches already applied.
+summaries (min, max, set unions). The table therefore keeps one partition of
+partial summaries per batch and merges them by receipt when it is read. A batch
+writes its own partition only, and writing it again replaces it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from basketmine.functions.patterns import pattern_string
+from basketmine.functions.patterns import min_count_value, pattern_string
 from basketmine.operators.mining import mine
+from basketmine.operators.patterns import held_sets
 from basketmine.plans.receipts import scans, sold_item
-from basketmine.session import fresh_path
+from basketmine.session import fresh_path, written
 
 LOG_SCHEMA = "batch string, path string, meta string"
 
@@ -73,148 +70,122 @@ class BatchLog:
         return f"{self.folder}/version-{uuid.uuid4().hex}"
 
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("txn_id", T.LongType()),
-    T.StructField("store_id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("first_scan", T.TimestampNTZType()),
-    T.StructField("items", T.ArrayType(T.LongType())),
-    T.StructField("lines", T.ArrayType(T.IntegerType())),
-    T.StructField("last_arrival", T.TimestampNTZType()),
-])
+PARTIAL_SCHEMA = ("txn_id bigint, store_id bigint, customer_id bigint, first_scan timestamp_ntz, items array<bigint>, "
+                  "lines array<int>, last_arrival timestamp_ntz, batch string")
+PATTERN_SCHEMA = "pattern string, support bigint, n_items int, day string"
+#: Patterns of waiting days are mined together while the minimum count stays within this multiple of the lowest.
+COUNT_GROWTH = 2
 
 
-def receipt_partials(rows: DataFrame) -> DataFrame:
-    """One partial summary per receipt of ``rows``, mergeable with any other partial."""
-    return rows.groupBy("txn_id").agg(
+def receipt_partials(rows: DataFrame, batch: Column) -> DataFrame:
+    """One partial summary per batch and receipt of ``rows``."""
+    return rows.groupBy(batch.alias("batch"), "txn_id").agg(
         F.min("store_id").alias("store_id"),
         F.min("customer_id").alias("customer_id"),
         F.min("scanned_at").alias("first_scan"),
-        F.array_sort(F.collect_set(sold_item())).alias("items"),
-        F.array_sort(F.collect_set("line_no")).alias("lines"),
+        F.collect_set(sold_item()).alias("items"),
+        F.collect_set("line_no").alias("lines"),
         F.max("arrived_at").alias("last_arrival"),
     )
 
 
-def merge_partials(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two partial tables by ``txn_id`` (idempotent: merging a partial twice is a no-op)."""
-    both = stored.select(*PARTIAL_SCHEMA.names).unionByName(incoming.select(*PARTIAL_SCHEMA.names))
-    return both.groupBy("txn_id").agg(
-        F.min("store_id").alias("store_id"),
-        F.min("customer_id").alias("customer_id"),
-        F.min("first_scan").alias("first_scan"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"),
-        F.max("last_arrival").alias("last_arrival"),
-    )
+class BasketTable:
+    """The stored basket table: a folder with one partition of partial summaries per batch."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
-def basket_view(partials: DataFrame) -> DataFrame:
-    """The public basket table columns of a partial table."""
-    return partials.select(
-        "txn_id", "store_id", "customer_id", "first_scan", "items",
-        F.size("lines").cast("int").alias("n_lines"), "last_arrival",
-    )
+    def partials(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(PARTIAL_SCHEMA).parquet(self.folder)
+        except AnalysisException:  # Nothing is stored yet.
+            return self.spark.createDataFrame([], PARTIAL_SCHEMA)
 
+    def batches(self) -> list[str]:
+        return sorted(r["batch"] for r in self.partials().select("batch").distinct().collect())
 
-class BasketTable:
-    """The stored basket table: versions in one folder, applied batches in its log."""
+    def store(self, partials: DataFrame) -> None:
+        """Write the partitions of the batches in ``partials``, each replaced as a whole."""
+        (partials.hint("rebalance", "batch").write.partitionBy("batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.folder))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.log = BatchLog(spark, folder)
+    def add_days(self, rows: DataFrame) -> None:
+        """Store the arrival days of ``rows`` that are not stored yet; scans without an arrival time are a batch of their own."""
+        day = F.coalesce(F.to_date("arrived_at").cast("string"), F.lit("undated"))
+        new = rows.where(~day.isin(self.batches()))
+        if not new.isEmpty():
+            self.store(receipt_partials(new, day))
 
     def current(self) -> DataFrame:
-        latest = self.log.latest()
-        if latest is None:
-            return self.spark.createDataFrame([], PARTIAL_SCHEMA)
-        return self.spark.read.schema(PARTIAL_SCHEMA).parquet(latest["path"])
-
-    def apply(self, batch: str, rows: DataFrame) -> bool:
-        """Merge one batch of scan rows; returns False when the batch was applied before."""
-        return self.apply_partials(batch, receipt_partials(rows))
-
-    def apply_partials(self, batch: str, partials: DataFrame) -> bool:
-        """Merge one batch of receipt partials; returns False when the batch was applied before."""
-        if batch in self.log.applied():
-            return False
-        latest = self.log.latest()
-        seq = json.loads(latest["meta"])["seq"] + 1 if latest else 1
-        path = self.log.new_version_path()
-        merge_partials(self.current(), partials).write.mode("errorifexists").parquet(path)
-        self.log.record(batch, path, seq)
-        return True
-
-
-def daily_partials(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    """Every arrival day's receipt partials in one pass, written partitioned by day."""
-    path = f"{folder.rstrip('/')}/partials-{uuid.uuid4().hex}"
-    receipt_partials_by(rows, F.to_date("arrived_at").cast("string").alias("day")).write.partitionBy(
-        "day").mode("errorifexists").parquet(path)
-    # Partition values read back as dates; the batch log knows days by their text.
-    return spark.read.parquet(path).withColumn("day", F.col("day").cast("string"))
-
-
-def receipt_partials_by(rows: DataFrame, batch: F.Column) -> DataFrame:
-    return rows.groupBy(batch, "txn_id").agg(
-        F.min("store_id").alias("store_id"),
-        F.min("customer_id").alias("customer_id"),
-        F.min("scanned_at").alias("first_scan"),
-        F.array_sort(F.collect_set(sold_item())).alias("items"),
-        F.array_sort(F.collect_set("line_no")).alias("lines"),
-        F.max("arrived_at").alias("last_arrival"),
-    )
+        """One row per receipt, merged from all batches."""
+        union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
+        return self.partials().groupBy("txn_id").agg(
+            F.min("store_id").alias("store_id"), F.min("customer_id").alias("customer_id"),
+            F.min("first_scan").alias("first_scan"), union("items").alias("items"),
+            F.size(union("lines")).alias("n_lines"), F.max("last_arrival").alias("last_arrival"))
+
+
+def upsert_basket_table(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the arrival days that ``table_dir`` lacks into the basket table; return the whole table."""
+    table = BasketTable(spark, table_dir or fresh_path(spark, "basket-table"))
+    table.add_days(scans(spark, folder))
+    return table.current()
 
 
-def _apply_days(spark: SparkSession, table: BasketTable, partials: DataFrame, days: list[str]) -> None:
-    new = [d for d in days if d not in table.log.days()]
-    if new:
-        table.apply_partials(",".join(new), partials.where(F.col("day").isin(new)).drop("day"))
+def minimum_counts(partials: DataFrame, fraction: float, early_floor: int) -> dict[str, int]:
+    """The minimum count after each batch, from the receipts known by then.
+
+    After all but the last it is at least ``early_floor``, since among a few
+    receipts every subset would be frequent.
+    """
+    new = {r["batch"]: r["count"] for r in partials.groupBy("txn_id").agg(F.min("batch").alias("batch")).groupBy("batch").count().collect()}
+    days = sorted(r["batch"] for r in partials.select("batch").distinct().collect())
+    totals = accumulate(new.get(day, 0) for day in days)
+    return {day: min_count_value(n, fraction, 1 if day == days[-1] else early_floor) for day, n in zip(days, totals)}
 
 
-def upsert_basket_table(spark: SparkSession, folder: str, table_dir: str | None = None,
-                        days_per_batch: int = 1) -> DataFrame:
-    """Merge the scans into the basket table batch by batch in arrival order; return the final table.
+def patterns_after_days(partials: DataFrame, least: dict[str, int]) -> DataFrame:
+    """The patterns after each day in ``least``, which gives their minimum counts, from one mining run.
 
-    A batch is one UTC arrival day (``days_per_batch`` groups consecutive
-    days). Re-running with the same ``table_dir`` skips applied batches.
+    A receipt holds a set from the day on which the last of its items arrived.
     """
-    rows = scans(spark, folder)
-    state = table_dir or fresh_path(spark, "basket-table")
-    table = BasketTable(spark, state)
-    partials = daily_partials(spark, rows, state)
-    days = sorted(r["day"] for r in partials.select("day").distinct().collect() if r["day"] is not None)
-    for start in range(0, len(days), days_per_batch):
-        _apply_days(spark, table, partials, days[start:start + days_per_batch])
-    return basket_view(table.current())
-
-
-def incremental_pattern_refresh(spark: SparkSession, folder: str, fraction: float = 0.01,
-                                state_dir: str | None = None, days_per_batch: int = 7) -> DataFrame:
-    """Keep receipt patterns current as batches arrive; after the last batch they equal a full run.
-
-    After each batch the basket table is merged and the patterns of the
-    current table are written next to it, so a reader always finds the
-    patterns of the latest applied batch.
+    receipts = written(partials.where(F.col("batch") <= max(least)).groupBy("txn_id").agg(
+        F.collect_list(F.struct("batch", "items")).alias("parts")).select(
+        "parts", F.array_distinct(F.flatten("parts.items")).alias("items")), "dated-baskets")
+    sets = mine(receipts, min_count=min(least.values())).itemsets.select(F.col("items").alias("item_set"))
+    arrival = lambda item: F.array_min(F.filter("parts", lambda p: F.array_contains(p["items"], item))["batch"])
+    since = F.greatest(F.array_max(F.transform("item_set", arrival)), F.lit(min(least)))
+    # Mined sets start with their rarest item.
+    gained = held_sets(receipts, sets, F.element_at("item_set", 1)).groupBy("item_set", since.alias("since")).count()
+    days = F.array(*(F.struct(F.lit(day).alias("day"), F.lit(m).alias("least")) for day, m in least.items()))
+    return (gained.withColumn("d", F.explode(F.filter(days, lambda d: d["day"] >= F.col("since"))))
+            .groupBy("item_set", "d").agg(F.sum("count").alias("support")).where("support >= d.least")
+            .select(pattern_string("item_set").alias("pattern"), "support", F.size("item_set").alias("n_items"), "d.day"))
+
+
+def incremental_pattern_refresh(spark: SparkSession, folder: str, fraction: float = 0.01, state_dir: str | None = None,
+                                early_floor: int = 10) -> DataFrame:
+    """Add newly arrived days to the basket table and write the patterns after each; return the latest patterns.
+
+    The latest patterns equal a full run over all scans. Days that wait
+    together share mining runs. A stopped run goes on after the last days whose
+    patterns are in the log.
     """
     state = state_dir or fresh_path(spark, "pattern-refresh")
-    rows = scans(spark, folder)
-    table = BasketTable(spark, f"{state}/baskets")
-    outputs = BatchLog(spark, f"{state}/patterns")
-    done = outputs.applied()
-    partials = daily_partials(spark, rows, state)
-    days = sorted(r["day"] for r in partials.select("day").distinct().collect() if r["day"] is not None)
-    for seq, start in enumerate(range(0, len(days), days_per_batch), start=1):
-        group = days[start:start + days_per_batch]
-        _apply_days(spark, table, partials, group)
-        if ",".join(group) in done:
-            continue
-        found = mine(table.current().select("items"), min_support=fraction).itemsets
-        path = outputs.new_version_path()
-        found.select(pattern_string("items").alias("pattern"), "support",
-                     F.col("length").alias("n_items")).write.mode("errorifexists").parquet(path)
-        outputs.record(",".join(group), path, seq)
-    latest = outputs.latest()
-    if latest is None:
-        return spark.createDataFrame([], "pattern string, support bigint, n_items int")
-    return spark.read.parquet(latest["path"])
+    table, log = BasketTable(spark, f"{state}/baskets"), BatchLog(spark, f"{state}/patterns")
+    table.add_days(scans(spark, folder))
+    partials = table.partials()
+    least = minimum_counts(partials, fraction, early_floor)
+    runs: list[dict[str, int]] = []
+    for day in sorted(least.keys() - log.days()):
+        if not runs or max(least[day], *runs[-1].values()) > COUNT_GROWTH * min(least[day], *runs[-1].values()):
+            runs.append({})
+        runs[-1][day] = least[day]
+    for run in runs:
+        path = log.new_version_path()
+        patterns_after_days(partials, run).write.partitionBy("day").parquet(path)
+        log.record(",".join(run), path, len(log.entries()) + 1)
+    if not least:
+        return spark.createDataFrame([], PATTERN_SCHEMA).drop("day")
+    return spark.read.schema(PATTERN_SCHEMA).parquet(log.latest()["path"]).where(F.col("day") == max(least)).drop("day")

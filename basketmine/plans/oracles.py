@@ -647,6 +647,7 @@ ORACLE_SQL = {
     "dedupe_basket_items": DEDUPE_BASKET_ITEMS_SQL,
     "format_patterns": FORMAT_PATTERNS_SQL,
     "mine_basket_sets": MINE_BASKET_SETS_SQL,
+    "incremental_pattern_refresh": MINE_RECEIPT_BASKETS_SQL,
     "upsert_basket_table": UPSERT_BASKET_TABLE_SQL,
     "stream_basket_upsert": STREAM_BASKET_UPSERT_SQL,
     "stream_item_counts": STREAM_ITEM_COUNTS_SQL,

@@ -22,7 +22,7 @@ from pyspark.sql import Window
 
 from basketmine.functions.patterns import pattern_string
 from basketmine.operators.mining import mine
-from basketmine.plans.maintenance import BasketTable, BatchLog, basket_view, receipt_partials
+from basketmine.plans.maintenance import BasketTable, BatchLog, receipt_partials
 from basketmine.plans.receipts import sold_item
 from basketmine.plans.search import related_queries_of
 from basketmine.plans.text_lines import line_baskets
@@ -122,10 +122,10 @@ def stream_basket_upsert(spark: SparkSession, folder: str, state_dir: str | None
     stream = table_stream(spark, folder, "receipt_items", files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply_partials(str(batch_id), receipt_partials(batch))
+        table.store(receipt_partials(batch, F.lit(str(batch_id))))
 
     run_stream(stream, handle, f"{state_dir}/checkpoint")
-    return basket_view(table.current())
+    return table.current()
 
 
 LATENESS_HOURS = 48

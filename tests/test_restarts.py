@@ -56,21 +56,33 @@ def test_text_stream_stopped_before_its_log_entry_counts_lines_once(spark, monke
         ("a b", 2), ("a b c", 1), ("a c", 1), ("b c", 1)]
 
 
-def test_upsert_rerun_creates_no_version_and_matches_the_batch_table(spark):
-    folder, table_dir = data_dir("sf0.001"), fresh_path(spark, "restart-upsert")
-    once = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir, days_per_batch=60))
-    versions = maintenance.BatchLog(spark, table_dir).entries()
-    # Another batch size finds every day applied too.
-    again = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir, days_per_batch=45))
-    assert maintenance.BatchLog(spark, table_dir).entries() == versions
-    assert once == again == _rows(receipts.basket_table(receipts.scans(spark, folder)))
-
-
-def test_incremental_refresh_ends_at_the_full_answer(spark):
-    folder, state = data_dir("sf0.001"), fresh_path(spark, "restart-refresh")
-    # Two batches, each large enough that its minimum count stays above one.
-    got = _rows(maintenance.incremental_pattern_refresh(spark, folder, state_dir=state, days_per_batch=120))
-    assert got == _rows(receipts.mine_receipt_baskets(spark, folder))
+def test_later_days_are_merged_into_the_basket_table_and_stored_ones_left(spark, scan_parts):
+    folder, table_dir = fresh_path(spark, "upsert"), fresh_path(spark, "upsert-table")
+    files = lambda: set(spark.read.parquet(table_dir).inputFiles())
+    before = set()
+    for part in scan_parts:
+        part.write.mode("append").parquet(f"{folder}/receipt_items.parquet")
+        got = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir))
+        assert got == _rows(receipts.basket_table(receipts.scans(spark, folder)))
+        assert before < files()
+        before = files()
+    assert _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir)) == got and files() == before
+
+
+def test_patterns_after_every_day_equal_a_full_run(spark, scan_parts):
+    folder, state = fresh_path(spark, "refresh"), fresh_path(spark, "refresh-state")
+    for part in scan_parts:
+        part.write.mode("append").parquet(f"{folder}/receipt_items.parquet")
+        got = _rows(maintenance.incremental_pattern_refresh(spark, folder, 0.02, state_dir=state))
+        assert got and got == _rows(receipts.mine_receipt_baskets(spark, folder, 0.02))
+    log = maintenance.BatchLog(spark, f"{state}/patterns")
+    assert len(log.days()) == sum(len(e["batch"].split(",")) for e in log.entries())
+    day = "2026-05-02"
+    path = next(e["path"] for e in log.entries() if day in e["batch"])
+    known = receipts.receipt_baskets(receipts.scans(spark, folder).where(f"date(arrived_at) <= '{day}'"))
+    expected = receipts.mine(known, min_count=max(10, known.count() // 50)).itemsets
+    written = spark.read.parquet(path).where(f"day = '{day}'").select("pattern", "support")
+    assert _rows(written) == _rows(expected.select(receipts.pattern_string("items"), "support")) != []
 
 
 def test_text_folder_is_split_at_the_chosen_delimiter(spark):
