@@ -45,6 +45,10 @@ from pyspark.sql.utils import AnalysisException
 from basketmine.functions.patterns import min_count_col, min_count_value
 from basketmine.session import fresh_path
 
+#: Added to the codes of items that no itemset may start with; other codes stay below it.
+NO_START = 1 << 61
+
+
 class TableStore:
     """Cuts lineage by writing DataFrames as Parquet tables under one folder.
 
@@ -151,6 +155,7 @@ def mine(
     count_floor: int = 1,
     min_length: int = 2,
     max_length: int | None = None,
+    starts: DataFrame | None = None,
     store: TableStore | None = None,
 ) -> MiningResult:
     """Mine every frequent itemset of ``baskets[items]``, per value of ``keys``.
@@ -160,6 +165,10 @@ def mine(
     is an empty basket and still counts; null elements and repeats inside a
     basket are ignored. The result has the key columns, ``items`` (the set,
     in the miner's order of rising item support), ``support`` and ``length``.
+
+    ``starts``, a table of the key columns and ``item`` without repeats, limits
+    the sets of two or more items to those that hold one of its items; these
+    then stand first in ``items``.
     """
     _validate(min_support, min_count, min_length, max_length)
     spark = baskets.sparkSession
@@ -224,13 +233,13 @@ def mine(
     # Codes follow rising support within a key; the range-partitioned sort keeps it distributed.
     coded = store.load("items")
     if coded is None:
-        frequent = keep_frequent(counts.where(F.col("item").isNotNull()))
-        coded = store.persist(
-            frequent.orderBy(*kc, "support", "item").withColumn(
-                "code", F.monotonically_increasing_id()
-            ),
-            "items",
-        )
+        coded = keep_frequent(counts.where(F.col("item").isNotNull())).orderBy(
+            *kc, "support", "item").withColumn("code", F.monotonically_increasing_id())
+        if starts is not None:
+            first = starts.select(*([F.struct(*keys).alias("_k")] if keyed else []), "item", F.lit(0).alias("_late"))
+            late = F.coalesce("_late", F.lit(NO_START))
+            coded = coded.join(first, [*kc, "item"], "left").withColumn("code", F.col("code") + late).drop("_late")
+        coded = store.persist(coded, "items")
     n_frequent = coded.count()
 
     results: list[DataFrame] = []
@@ -316,7 +325,8 @@ def _rounds(clean, coded, keyed, keep_frequent, max_length, store):
 
     def level1() -> DataFrame:
         encoded = store.load("encoded") or _encode(clean, coded, keyed, store)
-        return encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).select(
+        return encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).where(
+            F.col("x") < NO_START).select(
             *kc,
             F.array("x").alias("codes"),
             F.slice("_e", F.col("p") + 2, F.size("_e") - F.col("p") - 1).alias("tail"),

@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from basketmine.functions.patterns import pattern_string
 from basketmine.operators import patterns as P
 from basketmine.operators.mining import MiningResult, TableStore, mine
-from basketmine.session import fresh_path
+from basketmine.session import fresh_path, written
 from basketmine.sources.tables import read_table
 
 FRACTION = 0.01
@@ -176,32 +176,44 @@ def top_k_patterns(spark: SparkSession, folder: str, fraction: float = FRACTION,
                       "pattern", "support", F.col("n_items").cast("int"))
 
 
-def pairs_of(items: Column) -> Column:
-    """All pairs ``(a, b)`` with ``a < b`` of a sorted, distinct array."""
-    n = F.size(items)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(
-            F.slice(items, i + 1, F.greatest(n - i, F.lit(0))),
-            lambda b: F.struct(F.element_at(items, i).alias("a"), b.alias("b")),
-        ),
-    ))
+#: Products of a store whose pairs are counted first, to learn how many receipts a top pair needs.
+COMMONEST = 20
+
+
+def count_pairs(sold: DataFrame) -> DataFrame:
+    """(store_id, pattern, support) of every product pair, from distinct rows (store_id, txn_id, item)."""
+    baskets = sold.groupBy("store_id", "txn_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    firsts = baskets.select("store_id", "items", F.posexplode("items").alias("at", "a"))
+    pairs = firsts.select("store_id", "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    a, b = F.col("a").cast("string"), F.col("b").cast("string")
+    return pairs.groupBy("store_id", "a", "b").agg(F.count(F.lit(1)).alias("support")).select(
+        "store_id", F.concat_ws(" ", F.least(a, b), F.greatest(a, b)).alias("pattern"), "support")
+
+
+def best_per_store(df: DataFrame, k: int, *order: Column) -> DataFrame:
+    """The first ``k`` rows of each store, numbered by ``rank``; a task sends on ``k`` rows a store at most."""
+    place = F.row_number().over(Window.partitionBy("store_id").orderBy(*order))
+    return df.withColumn("rank", place).where(F.col("rank") <= k)
 
 
 def top_pairs_per_store(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every store, the ``k`` product pairs on the most receipts (no minimum count).
 
-    The per-store limit runs partially before the shuffle, so a busy store
-    sends at most ``k`` rows per map partition.
+    A pair is on no more receipts than its rarer product. The pairs of a
+    store's commonest products show how many receipts the last top pair has at
+    least; only products on that many receipts are then paired.
     """
-    baskets = receipt_baskets(scans(spark, folder)).where(F.size("items") >= 2)
-    pairs = baskets.select("store_id", F.explode(pairs_of(F.col("items"))).alias("p"))
-    counted = pairs.groupBy("store_id", "p.a", "p.b").agg(F.count(F.lit(1)).alias("support"))
-    counted = counted.withColumn("pattern", pattern_string(F.array("a", "b")))
-    w = Window.partitionBy("store_id").orderBy(F.desc("support"), F.asc("pattern"))
-    return counted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "store_id", F.col("rank").cast("int"), "pattern", "support"
-    )
+    sold = written(receipt_baskets(scans(spark, folder)).select("store_id", "txn_id", F.explode("items").alias("item")), "sold-items")
+    counts = written(sold.groupBy("store_id", "item").agg(F.count(F.lit(1)).alias("n_receipts")), "item-receipts")
+    order = F.desc("support"), F.asc("pattern")
+    common = best_per_store(counts, COMMONEST, F.desc("n_receipts"), F.asc("item"))
+    known = best_per_store(count_pairs(sold.join(common, ["store_id", "item"], "left_semi")), k, *order)
+    least = known.where(F.col("rank") == k).select("store_id", F.col("support").alias("least"))
+    # A store with fewer than k pairs among its commonest products keeps all products.
+    able = counts.join(least, "store_id", "left").where(F.col("n_receipts") >= F.coalesce("least", F.lit(1)))
+    able = written(able.select("store_id", "item"), "pairable-items")
+    return best_per_store(count_pairs(sold.join(able, ["store_id", "item"], "left_semi")), k, *order).select(
+        "store_id", F.col("rank").cast("int"), "pattern", "support")
 
 
 def receipt_rules(baskets: DataFrame, fraction: float, min_confidence: float) -> DataFrame:

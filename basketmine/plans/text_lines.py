@@ -154,21 +154,21 @@ def decode_baskets(spark: SparkSession, folder: str, fraction: float = FRACTION)
 
 
 def group_shards(spark: SparkSession, folder: str, fraction: float = FRACTION,
-                 num_groups: int = NUM_GROUPS, store: TableStore | None = None) -> DataFrame:
-    """Each line's prefix per touched item group: the shards the distributed miner mines."""
+                 num_groups: int = NUM_GROUPS, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(shards, groups)``: each line's prefix per touched item group, and the group of each item."""
     if num_groups < 1:
         raise ValueError("num_groups must be at least 1")
     store = store or TableStore(spark)
     encoded, ranks = encoded_lines(spark, folder, fraction, store)
     width = max(1, math.ceil(ranks.count() / num_groups))
-    return J.project_groups(encoded, width, keep=["file_name", "line_no"])
+    groups = ranks.select(F.floor(F.col("rank") / F.lit(width)).cast("bigint").alias("group_id"), "item")
+    return J.project_groups(encoded, width, keep=["file_name", "line_no"]), groups
 
 
 def project_group_shards(spark: SparkSession, folder: str, fraction: float = FRACTION,
                          num_groups: int = NUM_GROUPS) -> DataFrame:
-    return group_shards(spark, folder, fraction, num_groups).select(
-        "group_id", "file_name", "line_no", "items"
-    )
+    shards, _ = group_shards(spark, folder, fraction, num_groups)
+    return shards.select("group_id", "file_name", "line_no", "items")
 
 
 def prefix_counts(spark: SparkSession, folder: str, fraction: float = FRACTION) -> DataFrame:
@@ -411,16 +411,20 @@ def itemsets_containing_item(spark: SparkSession, folder: str, fraction: float =
 
 
 def mined_shards(spark: SparkSession, folder: str, fraction: float = FRACTION,
-                 num_groups: int = NUM_GROUPS) -> DataFrame:
-    """Every group shard mined on its own, at the minimum count of all lines."""
+                 num_groups: int = NUM_GROUPS, own_only: bool = False) -> DataFrame:
+    """Every group shard mined on its own, at the minimum count of all lines.
+
+    With ``own_only`` a shard keeps to the sets that hold an item of its own
+    group. Those are the sets whose rarest item is in the group, and the shard
+    has all their lines, so each frequent set comes from one shard with its
+    full support.
+    """
     store = TableStore(spark)
     lines = lines_table(spark, folder)
     m = min_count_value(lines.count(), fraction)
-    shards = store.persist(
-        group_shards(spark, folder, fraction, num_groups, store).select("group_id", "items"),
-        "shards",
-    )
-    return mine(shards, keys=["group_id"], min_count=m).itemsets
+    shards, groups = group_shards(spark, folder, fraction, num_groups, store)
+    shards = store.persist(shards.select("group_id", "items"), "shards")
+    return mine(shards, keys=["group_id"], min_count=m, starts=groups if own_only else None).itemsets
 
 
 def mine_group_shards(spark: SparkSession, folder: str, fraction: float = FRACTION,
@@ -439,8 +443,9 @@ def merge_shard_patterns(spark: SparkSession, folder: str, fraction: float = FRA
 
 def mine_via_group_shards(spark: SparkSession, folder: str, fraction: float = FRACTION,
                           num_groups: int = NUM_GROUPS) -> DataFrame:
-    """Rank, group, project, mine each shard, merge by maximum: same answer as the main job."""
-    return merge_shard_patterns(spark, folder, fraction, num_groups)
+    """Rank, group, project, mine each shard for the sets of its own group: same answer as the main job."""
+    found = mined_shards(spark, folder, fraction, num_groups, own_only=True)
+    return found.select(pattern_string("items").alias("pattern"), "support")
 
 
 # --- integer ids -------------------------------------------------------------
