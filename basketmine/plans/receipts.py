@@ -176,10 +176,6 @@ def top_k_patterns(spark: SparkSession, folder: str, fraction: float = FRACTION,
                       "pattern", "support", F.col("n_items").cast("int"))
 
 
-#: Products of a store whose pairs are counted first, to learn how many receipts a top pair needs.
-COMMONEST = 20
-
-
 def count_pairs(sold: DataFrame) -> DataFrame:
     """(store_id, pattern, support) of every product pair, from distinct rows (store_id, txn_id, item)."""
     baskets = sold.groupBy("store_id", "txn_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
@@ -200,19 +196,22 @@ def top_pairs_per_store(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     """For every store, the ``k`` product pairs on the most receipts (no minimum count).
 
     A pair is on no more receipts than its rarer product. The pairs of a
-    store's commonest products show how many receipts the last top pair has at
+    store's commonest product show how many receipts the last top pair has at
     least; only products on that many receipts are then paired.
     """
-    sold = written(receipt_baskets(scans(spark, folder)).select("store_id", "txn_id", F.explode("items").alias("item")), "sold-items")
-    counts = written(sold.groupBy("store_id", "item").agg(F.count(F.lit(1)).alias("n_receipts")), "item-receipts")
-    order = F.desc("support"), F.asc("pattern")
-    common = best_per_store(counts, COMMONEST, F.desc("n_receipts"), F.asc("item"))
-    known = best_per_store(count_pairs(sold.join(common, ["store_id", "item"], "left_semi")), k, *order)
-    least = known.where(F.col("rank") == k).select("store_id", F.col("support").alias("least"))
-    # A store with fewer than k pairs among its commonest products keeps all products.
+    baskets = written(receipt_baskets(scans(spark, folder)).where(F.size("items") >= 2).select("store_id", "txn_id", "items"),
+                      "store-baskets")
+    sold = baskets.select("store_id", "txn_id", F.explode("items").alias("item"))
+    counts = sold.groupBy("store_id", "item").agg(F.count(F.lit(1)).alias("n_receipts"))
+    common = counts.groupBy("store_id").agg(F.max_by("item", F.struct("n_receipts", "item")).alias("common"))
+    beside = baskets.join(common, "store_id").where(F.array_contains("items", F.col("common"))).select(
+        "store_id", F.explode(F.array_remove("items", F.col("common"))).alias("item"))
+    beside = beside.groupBy("store_id", "item").agg(F.count(F.lit(1)).alias("support"))
+    least = best_per_store(beside, k, F.desc("support")).where(F.col("rank") == k).select("store_id", F.col("support").alias("least"))
+    # A store whose commonest product has fewer than k partners keeps all products.
     able = counts.join(least, "store_id", "left").where(F.col("n_receipts") >= F.coalesce("least", F.lit(1)))
-    able = written(able.select("store_id", "item"), "pairable-items")
-    return best_per_store(count_pairs(sold.join(able, ["store_id", "item"], "left_semi")), k, *order).select(
+    pairs = count_pairs(sold.join(able.select("store_id", "item"), ["store_id", "item"], "left_semi"))
+    return best_per_store(pairs, k, F.desc("support"), F.asc("pattern")).select(
         "store_id", F.col("rank").cast("int"), "pattern", "support")
 
 
