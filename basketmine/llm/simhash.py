@@ -40,6 +40,8 @@ SAMPLE_SIZE = 20_000
 DIRECT = 512
 #: A split whose two sides together hold more than this share of the whole separates too little to go on.
 MOST_OVERLAP = 1.4
+#: A fingerprint that more than one in this many rows share is frequent, so fewer than this many can be.
+FREQUENT = 1000
 #: Shingles whose bits are counted at once, which bounds the memory a very long text needs.
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -191,11 +193,15 @@ def near_duplicates(df: DataFrame, *, key: str, text: str, shingle_words: int =
     """
     prints = written(with_fingerprint(df.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", shingle_words, "fp")
                      .select("id", "fp"), "fingerprints")
-    distinct = written(prints.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    distinct = written(prints.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
     roots = connect(near_links(distinct.select("fp"), max_bits))
     roots = roots.union(roots.select(F.col("root"), F.col("root")).distinct())
     members = distinct.join(roots, F.col("fp") == F.col("node")).select("fp", "root", "first")
     lowest = members.groupBy("root").agg(F.min("first").alias("component"))
     groups = distinct.join(members.select("fp", "root").join(lowest, "root").select("fp", "component"), "fp", "left")
-    groups = groups.select("fp", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(groups, "fp").select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
+    groups = written(groups.select("fp", F.coalesce("component", "first").alias("component_id"), "copies"), "fingerprint-groups")
+    # Copies of a frequent fingerprint find their group where they are; a shuffle would gather them in one task.
+    frequent = F.col("copies") > prints.count() / FREQUENT
+    hot = F.broadcast(groups.where(frequent).drop("copies"))
+    rest = prints.join(hot, "fp", "left_anti").join(groups.where(~frequent).drop("copies"), "fp")
+    return prints.join(hot, "fp").unionByName(rest).select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
