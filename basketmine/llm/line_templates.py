@@ -4,7 +4,8 @@ Lines fall through a tree of fixed depth: first by their number of words, then
 by their leading words, with every word that holds a digit read as a variable.
 Inside a leaf, a word that few documents have at its place is a variable field
 too. What stays constant is the line's template, and a template that recurs
-across documents marks boilerplate.
+across documents marks boilerplate. So does a line that recurs word for word,
+however many digits it holds.
 
 Places and words are counted by grouping, so a leaf of any size is spread over
 all tasks; nothing is compared pair by pair.
@@ -21,20 +22,21 @@ from basketmine.session import written
 DEPTH = 3
 #: Documents a template must occur in to be dropped.
 MIN_DOCUMENTS = 10
-#: Share of a template's words that must be constant; a template of mostly variables says too little.
+#: Share of words that must be constant in a template that joins different lines; mostly variables say too little.
 MIN_CONSTANT = 0.7
 VARIABLE = "<*>"
 
 
 def lines_of(df: DataFrame, text: str) -> DataFrame:
-    """(doc, line, words) for every line that has words; ``words`` has variables masked."""
+    """(doc, line, words, exact) for every line that has words; ``words`` has variables masked, ``exact`` tells all words apart."""
+    words_of = lambda body: F.array_remove(F.split(body, r"\s+"), "")
     masked = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", r"[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(F.col("body"))
     lines = df.select("doc", F.posexplode(F.split(text, "\n")).alias("line", "body"))
-    return lines.select("doc", "line", F.array_remove(F.split(masked, r"\s+"), "").alias("words")).where(F.size("words") > 0)
+    return lines.select("doc", "line", words_of(masked).alias("words"), F.xxhash64(words_of("body")).alias("exact")).where(F.size("words") > 0)
 
 
 def recurring_lines(lines: DataFrame, depth: int, min_documents: int, min_constant: float) -> DataFrame:
-    """(doc, line) of all lines whose template occurs in ``min_documents`` documents or more."""
+    """(doc, line) of all lines whose template or exact words occur in ``min_documents`` documents or more."""
     often = F.count("*") >= min_documents
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     lines = lines.withColumn("leaf", leaf)
@@ -55,10 +57,11 @@ def recurring_lines(lines: DataFrame, depth: int, min_documents: int, min_consta
         F.avg(F.col("constant").cast("int")).alias("share"))
     templates = templates.where(F.col("share") >= min_constant).select("text_id", "leaf", "template")
     matched = lines.select("doc", "line", "leaf", F.xxhash64("words").alias("text_id")).join(templates, ["leaf", "text_id"])
-    matched = written(matched.select("doc", "line", "leaf", "template"), "template-matches")
-    boilerplate = (matched.select("leaf", "template", "doc").distinct().groupBy("leaf", "template")
-                   .agg(often.alias("often")).where("often").select("leaf", "template"))
-    return matched.join(boilerplate, ["leaf", "template"], "left_semi").select("doc", "line")
+    matched = written(matched.select("doc", "line", F.xxhash64("leaf", "template").alias("mark")), "template-matches")
+    # A line recurs by its template or word for word.
+    marks = matched.unionByName(lines.select("doc", "line", F.col("exact").alias("mark")))
+    boilerplate = marks.select("mark", "doc").distinct().groupBy("mark").agg(often.alias("often")).where("often").select("mark")
+    return marks.join(boilerplate, "mark", "left_semi").select("doc", "line")
 
 
 def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEPTH, min_documents: int = MIN_DOCUMENTS,
