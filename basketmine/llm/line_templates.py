@@ -13,61 +13,85 @@ all tasks; nothing is compared pair by pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.session import written
 
 #: Leading words that lead to a leaf.
 DEPTH = 3
-#: Documents a template must occur in to be dropped.
+#: Documents a template must occur in to be dropped; short lines recur by chance.
 MIN_DOCUMENTS = 10
+#: Lines of more words than this are passages, which do not recur by chance.
+LONG_LINE = 50
+#: Documents a passage must occur in to be dropped.
+MIN_DOCUMENTS_LONG = 2
 #: Share of words that must be constant in a template that joins different lines; mostly variables say too little.
 MIN_CONSTANT = 0.7
 VARIABLE = "<*>"
 
 
-def lines_of(df: DataFrame, text: str) -> DataFrame:
-    """(doc, line, words, exact) for every line that has words; ``words`` has variables masked, ``exact`` tells all words apart."""
-    words_of = lambda body: F.array_remove(F.split(body, r"\s+"), "")
-    masked = F.when(F.col("body").rlike("[0-9]"), F.regexp_replace("body", r"[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(F.col("body"))
-    lines = df.select("doc", F.posexplode(F.split(text, "\n")).alias("line", "body"))
-    return lines.select("doc", "line", words_of(masked).alias("words"), F.xxhash64(words_of("body")).alias("exact")).where(F.size("words") > 0)
+def masked(text: str | Column) -> Column:
+    """``text`` with every word that holds a digit read as a variable."""
+    return F.regexp_replace(text, r"[^\s0-9]*+[0-9]\S*+", VARIABLE)
 
 
-def recurring_lines(lines: DataFrame, depth: int, min_documents: int, min_constant: float) -> DataFrame:
-    """(doc, line) of all lines whose template or exact words occur in ``min_documents`` documents or more."""
-    often = F.count("*") >= min_documents
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
-    lines = lines.withColumn("leaf", leaf)
-    leaves = lines.select("leaf", "doc").distinct().groupBy("leaf").agg(often.alias("often")).where("often").select("leaf")
-    # Written first, so that its size is known: while it is small, the lines are filtered without a shuffle of their words.
-    leaves = written(leaves, "template-leaves")
-    lines = written(lines.join(leaves, "leaf", "left_semi"), "template-lines")
+def words_of(text: str | Column) -> Column:
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
+def lines_of(df: DataFrame, text: str, depth: int, min_documents: int, min_documents_long: int) -> DataFrame:
+    """(doc, line, body, exact, leaf, needed) for every line that has words.
+
+    ``exact`` tells all words apart. ``needed`` is the number of documents that
+    make the line recur; it is the same in a whole leaf, whose lines have equally many words.
+    """
+    lines = df.select("doc", F.posexplode(F.split(text, "\n")).alias("line", "body")).withColumn("words", words_of("body"))
+    return lines.where(F.size("words") > 0).select(
+        "doc", "line", "body", F.xxhash64("words").alias("exact"),
+        F.xxhash64(F.size("words"), masked(F.array_join(F.slice("words", 1, depth), " "))).alias("leaf"),
+        F.when(F.size("words") > LONG_LINE, min_documents_long).otherwise(min_documents).alias("needed"))
+
+
+def recurring_lines(lines: DataFrame, min_constant: float) -> DataFrame:
+    """(doc, line) of all lines whose template or exact words occur in as many documents as they need."""
+    places = written(lines.drop("body"), "line-places")
+    # Where all lines of a leaf are equal, their exact words tell whether they recur; only other leaves need templates.
+    leaves = (places.groupBy("leaf", "needed", "doc").agg(F.min("exact").alias("low"), F.max("exact").alias("high"))
+              .groupBy("leaf", "needed").agg(F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
+              .where("documents >= needed and low < high").select("leaf"))
+    # Written first, so that its size is known: while it is small, the lines are filtered without a shuffle of their text.
+    lines = lines.join(written(leaves, "template-leaves"), "leaf", "left_semi")
+    lines = written(lines.select("doc", "line", "leaf", "needed", words_of(masked("body")).alias("words")), "template-lines")
     # Equal lines have equal templates, so fields are worked out once for each distinct line.
-    texts = lines.groupBy("leaf", "words").agg(F.count_distinct("doc").alias("documents"))
+    texts = lines.groupBy("leaf", "needed", "words").agg(F.count_distinct("doc").alias("documents"))
     texts = written(texts.withColumn("text_id", F.xxhash64("words")), "template-texts")
-    fields = texts.select("leaf", "text_id", "documents", F.posexplode("words").alias("place", "word"))
-    constant = (fields.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("documents"))
-                .where(F.col("documents") >= min_documents).select("leaf", "place", "word", F.lit(True).alias("constant")))
-    marked = fields.join(constant, ["leaf", "place", "word"], "left").withColumn(
+    fields = texts.select("leaf", "needed", "text_id", "documents", F.posexplode("words").alias("place", "word"))
+    constant = (fields.groupBy("leaf", "needed", "place", "word").agg(F.sum("documents").alias("documents"))
+                .where("documents >= needed").select("leaf", "place", "word", F.lit(True).alias("constant")))
+    marked = fields.drop("needed").join(constant, ["leaf", "place", "word"], "left").withColumn(
         "constant", F.coalesce("constant", F.lit(False)) & (F.col("word") != VARIABLE))
     templates = marked.groupBy("leaf", "text_id").agg(
         F.sum(F.when(F.col("constant"), F.xxhash64("place", "word").cast("decimal(38,0)"))).alias("template"),
         F.avg(F.col("constant").cast("int")).alias("share"))
     templates = templates.where(F.col("share") >= min_constant).select("text_id", "leaf", "template")
-    matched = lines.select("doc", "line", "leaf", F.xxhash64("words").alias("text_id")).join(templates, ["leaf", "text_id"])
-    matched = written(matched.select("doc", "line", F.xxhash64("leaf", "template").alias("mark")), "template-matches")
+    matched = lines.select("doc", "line", "needed", "leaf", F.xxhash64("words").alias("text_id")).join(templates, ["leaf", "text_id"])
+    matched = written(matched.select("doc", "line", "needed", F.xxhash64("leaf", "template").alias("mark")), "template-matches")
     # A line recurs by its template or word for word.
-    marks = matched.unionByName(lines.select("doc", "line", F.col("exact").alias("mark")))
-    boilerplate = marks.select("mark", "doc").distinct().groupBy("mark").agg(often.alias("often")).where("often").select("mark")
-    return marks.join(boilerplate, "mark", "left_semi").select("doc", "line")
+    marks = matched.unionByName(places.select("doc", "line", "needed", F.col("exact").alias("mark")))
+    boilerplate = (marks.select("mark", "needed", "doc").distinct().groupBy("mark", "needed").agg(F.count("*").alias("documents"))
+                   .where("documents >= needed").select("mark"))
+    return marks.join(written(boilerplate, "template-marks"), "mark", "left_semi").select("doc", "line")
 
 
 def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEPTH, min_documents: int = MIN_DOCUMENTS,
-                         min_constant: float = MIN_CONSTANT) -> DataFrame:
+                         min_documents_long: int = MIN_DOCUMENTS_LONG, min_constant: float = MIN_CONSTANT) -> DataFrame:
     """Remove recurring lines from ``text`` and add ``dropped_lines``, their number.
 
+    A line goes from every document that holds it. Passages of more than
+    ``LONG_LINE`` words go from ``min_documents_long`` documents on, so copied
+    documents lose theirs in every copy: remove near-duplicates first to keep one.
+
     Other lines, blank ones included, stay as they are and in order. Null and
     empty texts stay null and empty. A document is known by its key and text,
     so rows that repeat both count once and get the same result. An existing
@@ -75,8 +99,8 @@ def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEP
     """
     df = df.drop("dropped_lines")
     doc = F.xxhash64(F.col(key), F.col(text))
-    lines = lines_of(df.select(doc.alias("doc"), text), text)
-    dropped = (recurring_lines(lines, depth, min_documents, min_constant).groupBy("doc")
+    lines = lines_of(df.select(doc.alias("doc"), text), text, depth, min_documents, min_documents_long)
+    dropped = (recurring_lines(lines, min_constant).groupBy("doc")
                .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("doc", "_doc"))
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
     # The lists grow with the corpus, so they are merged in by a shuffle at every size.
