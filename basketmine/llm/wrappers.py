@@ -73,6 +73,12 @@ def is_chrome(step: str) -> bool:
     return tag in CHROME_TAGS or not CHROME_WORDS.isdisjoint(words)
 
 
+def is_header(step: str) -> bool:
+    """Whether a step is a header and nothing else that stands besides an article."""
+    tag, *words = step.split(".")
+    return (CHROME_TAGS & {tag}) | CHROME_WORDS.intersection(words) == {"header"}
+
+
 def is_article(step: str) -> bool:
     tag, *words = step.split(".")
     return tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)
@@ -187,7 +193,7 @@ def article_slots(wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int])
     for path in slots(wrapper):
         inside = next((i for i, s in enumerate(path) if is_article(s) and not is_chrome(s)), len(path))
         # An article's own header holds its headline; any other part besides the article counts against the slot.
-        if not any(is_chrome(s) and not (i > inside and s == "header") for i, s in enumerate(path)):
+        if not any(is_chrome(s) and not (i > inside and is_header(s)) for i, s in enumerate(path)):
             clean.add(path)
     marked = {p for p in clean if any(map(is_article, p))}
     clean -= marked

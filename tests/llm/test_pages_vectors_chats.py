@@ -23,6 +23,19 @@ def test_articles_are_read_from_different_layouts(spark):
                      3: "3 long text of the page\n\nand more <text>", 4: "", 5: "", 6: ""}
 
 
+def texts_of(spark, *pages):
+    """The main texts of pages of one host, in order."""
+    df = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)], "id int, url string, html string")
+    return [r.main_text for r in wrappers.extract_main_text(df, url="url", page="html").orderBy("id").collect()]
+
+
+def test_headers_inside_an_article_belong_to_it(spark):
+    # Invented pages.
+    page = "<header class=site-header>Site</header><article>{}<p>Some text<div class='header search'>find</div></article>"
+    headers = ("<header class='entry-header'><h1>Head</h1></header>", "<div class='post-header'><h1>Head</h1></div>", "<header><h1>Head</h1></header>")
+    assert texts_of(spark, *map(page.format, headers)) == ["Head\n\nSome text"] * 3
+
+
 def test_wrappers_align_into_optional_and_repeated_groups():
     one = wrappers.page_wrapper([("ul",), ("ul",), ()])
     other = wrappers.page_wrapper([("ul",), ("div", "b"), ()])
