@@ -53,7 +53,9 @@ CHROME_WORDS = frozenset("""ad ads advert adverts advertisement advertising aler
 #: Words and elements that mark the article itself.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 #: Without such a mark, the article is the innermost container that holds this share of a host's text.
-MAIN_SHARE = 0.6
+MAIN_SHARE = 0.9
+#: Containers that are part of an article, never the whole.
+PARTS = frozenset("blockquote dl figure ol table ul".split())
 #: Containers nested deeper than this are read as part of the one around them.
 DEEPEST = 100
 SLOT = "#"
@@ -184,10 +186,11 @@ def slots(wrapper: tuple[Group, ...], path: tuple[str, ...] = ()) -> Iterator[tu
 
 
 def article_slots(wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int]) -> list[set[tuple[str, ...]]]:
-    """Paths of the slots that carry a host's articles; ``sizes`` has the characters seen in each.
+    """Paths of the slots that may carry a host's articles, as choices from narrow to wide.
 
-    First the slots inside marked articles, then those of the container with
-    most text, for the pages that have no marked one.
+    ``sizes`` has the characters seen in each slot. The choices are the slots
+    inside marked articles, those of the smallest container that covers the
+    articles as a whole, and all slots that do not stand besides an article.
     """
     clean = set()
     for path in slots(wrapper):
@@ -196,7 +199,6 @@ def article_slots(wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int])
         if not any(is_chrome(s) and not (i > inside and is_header(s)) for i, s in enumerate(path)):
             clean.add(path)
     marked = {p for p in clean if any(map(is_article, p))}
-    clean -= marked
     root: tuple[str, ...] = ()
     while True:
         inner = Counter()
@@ -204,11 +206,19 @@ def article_slots(wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int])
             if path[:len(root)] == root and len(path) > len(root):
                 inner[path[:len(root) + 1]] += sizes.get(path, 0)
         best = max(inner, key=lambda p: (inner[p], p), default=None)
-        if best is None or inner[best] <= MAIN_SHARE * sum(sizes.get(p, 0) for p in clean):
-            return [marked, {p for p in clean if p[:len(root)] == root}]
+        if (best is None or inner[best] <= MAIN_SHARE * sum(sizes.get(p, 0) for p in clean)
+                or best[-1].partition(".")[0] in PARTS or any(p[:len(best)] != best for p in marked)):
+            return [marked, {p for p in clean if p[:len(root)] == root}, clean]
         root = best
 
 
+def article_of(found: list[tuple[tuple[str, ...], str]], choices: list[set[tuple[str, ...]]]) -> list[str]:
+    """The article's blocks on a page: the narrowest choice that holds most of the page's text besides its furniture."""
+    texts = [[text for path, text in found if path in paths] for paths in choices]
+    sizes = [sum(map(len, t)) for t in texts]
+    return next((t for t, n in zip(texts, sizes) if 2 * n > sizes[-1]), [])
+
+
 def to_lists(wrapper: tuple[Group, ...]) -> list:
     return [[g.tag, to_lists(g.inside), g.repeated, g.optional] for g in wrapper]
 
@@ -285,9 +295,7 @@ def extract_main_text(pages: DataFrame, *, url: str, page: str) -> DataFrame:
     wrappers = written(infer_wrappers(located, "_host", page), "wrappers").select(F.col("host").alias("_of"), F.col("article").alias("_article"))
 
     def read(text: str | None, article: list[set[tuple[str, ...]]]) -> str:
-        found = list(blocks(text))
-        each = ([block for path, block in found if path in paths] for paths in article)
-        return "\n\n".join(next(filter(None, each), []))
+        return "\n\n".join(article_of(list(blocks(text)), article))
 
     @F.pandas_udf("string")
     def main_text(texts: pd.Series, articles: pd.Series) -> pd.Series:

@@ -36,6 +36,14 @@ def test_headers_inside_an_article_belong_to_it(spark):
     assert texts_of(spark, *map(page.format, headers)) == ["Head\n\nSome text"] * 3
 
 
+def test_articles_are_read_whole_without_one_mark_around_them(spark):
+    # Invented pages.
+    title = "<div class='post-title'>Title</div><div class='text'>" + "body " * 50 + "</div>"
+    assert texts_of(spark, title) == ["Title\n\n" + " ".join(["body"] * 50)]
+    items = "<div><p>Before<ul><li>" + "item " * 50 + "</ul><p>After</div>"
+    assert texts_of(spark, items) == ["Before\n\n" + " ".join(["item"] * 50) + "\n\nAfter"]
+
+
 def test_wrappers_align_into_optional_and_repeated_groups():
     one = wrappers.page_wrapper([("ul",), ("ul",), ()])
     other = wrappers.page_wrapper([("ul",), ("div", "b"), ()])
