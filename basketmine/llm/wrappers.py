@@ -4,12 +4,14 @@ A page becomes a stream of container tags and text slots. Streams of one host
 are aligned one after another into a union-free regular expression, the host's
 wrapper: what only some pages have becomes an optional group, what recurs next
 to itself a repeated group, and running text a slot. Each slot has a path, the containers around it. A wrapper
-says which of its slots carry the host's articles; extraction reads those slots
-from each page.
+says which of its slots may carry the host's articles; extraction reads those
+slots from each page, without the containers whose text is the same on most of
+the host's pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -56,6 +58,10 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 MAIN_SHARE = 0.9
 #: Containers that are part of an article, never the whole.
 PARTS = frozenset("blockquote dl figure ol table ul".split())
+#: A container is part of a host's template if its text is the same on more than this share of the host's pages ...
+TEMPLATE_SHARE = 0.5
+#: ... and on this many at least; fewer do not tell a template from a repeated article.
+TEMPLATE_PAGES = 3
 #: Containers nested deeper than this are read as part of the one around them.
 DEEPEST = 100
 SLOT = "#"
@@ -86,17 +92,21 @@ def is_article(step: str) -> bool:
     return tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block in page order: references decoded, white space turned into single spaces."""
+def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """(path, places, text) of each block in page order: references decoded, white space turned into single spaces.
+
+    ``places`` has a number for each container on the path, which tells it from others of the same tag.
+    """
     path: list[str] = []
+    places: list[int] = []
     held: list[str] = []
     at, page = 0, page or ""
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            yield tuple(path), text
+            yield tuple(path), tuple(places[:len(path)]), text
 
     for m in MARKUP.finditer(page):
         held.append(page[at:m.start()])
@@ -121,11 +131,25 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
                 path = [s for s in path if s == "html"]
             if (tag in CONTAINERS or is_chrome(step)) and len(path) < DEEPEST:
                 yield from block()
+                places[len(path):] = [at]
                 path.append(step)
     held.append(page[at:])
     yield from block()
 
 
+def container_texts(found: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> dict[int, int]:
+    """A fingerprint of the path and whole text of each container on a page; that of the page itself is at 0."""
+    texts = {0: hashlib.blake2b(digest_size=8)}
+    for path, places, text in found:
+        data = f"\n{text}".encode()
+        texts[0].update(data)
+        for depth, place in enumerate(places, 1):
+            if place not in texts:
+                texts[place] = hashlib.blake2b("\n".join(path[:depth]).encode(), digest_size=8)
+            texts[place].update(data)
+    return {place: int.from_bytes(t.digest(), "big", signed=True) for place, t in texts.items()}
+
+
 @dataclass(frozen=True)
 class Group:
     """A part of a wrapper: a container with what it holds, or a text slot; it may recur or be left out."""
@@ -257,7 +281,7 @@ def infer_wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
             for name, text in zip(batch["host"], batch["page"]):
                 sizes: Counter = Counter()
                 paths = []
-                for path, block in blocks(text):
+                for path, _, block in blocks(text):
                     sizes[path] += len(block)
                     paths.append(path)
                 hosts[name].add(page_wrapper(paths), sizes)
@@ -282,24 +306,54 @@ def infer_wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
             .groupBy("host").applyInPandas(finish, "host string, wrapper string, article string"))
 
 
+def host_templates(pages: DataFrame, host: str, page: str) -> DataFrame:
+    """(host, template) for each host that has one: fingerprints of the containers whose text most of its pages share.
+
+    Pages with equal texts count once, so copies of an article do not make it a template.
+    """
+    def of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, text in zip(batch["host"], batch["page"]):
+                texts = container_texts(list(blocks(text)))
+                whole = texts.pop(0)
+                # Container 0 stands for the page, so that pages are counted too.
+                rows += [(name, whole, t) for t in {0, *texts.values()}]
+            yield pd.DataFrame(rows, columns=["host", "page", "container"])
+
+    seen = pages.select(F.col(host).alias("host"), F.col(page).alias("page")).mapInPandas(of_pages, "host string, page bigint, container bigint")
+    counts = written(seen.distinct().groupBy("host", "container").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES), "page-containers")
+    totals = counts.where("container = 0").select("host", F.col("pages").alias("total"))
+    return (counts.where("container <> 0").join(totals, "host").where(F.col("pages") > TEMPLATE_SHARE * F.col("total"))
+            .groupBy("host").agg(F.collect_list("container").alias("template")))
+
+
 def extract_main_text(pages: DataFrame, *, url: str, page: str) -> DataFrame:
     """Add ``main_text``: the article's blocks in page order, joined by empty lines.
 
     A null or empty page, and one without an article, gives an empty text.
-    Pages with a null or unreadable address are taken as one host. Nothing else
-    is dropped or cut. An existing column ``main_text`` is replaced.
+    Pages with a null or unreadable address are taken as one host. Containers
+    whose text most pages of a host share are left out, unless a page has no
+    other text. Nothing else is dropped or cut. An existing column ``main_text`` is replaced.
     """
     pages = pages.drop("main_text")
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     located = pages.withColumn("_host", host)
-    wrappers = written(infer_wrappers(located, "_host", page), "wrappers").select(F.col("host").alias("_of"), F.col("article").alias("_article"))
+    wrappers = infer_wrappers(located, "_host", page).join(host_templates(located, "_host", page), "host", "left")
+    wrappers = written(wrappers.select(F.col("host").alias("_of"), F.col("article").alias("_article"),
+                                       F.to_json(F.coalesce("template", F.array().cast("array<bigint>"))).alias("_template")), "wrappers")
 
-    def read(text: str | None, article: list[set[tuple[str, ...]]]) -> str:
-        return "\n\n".join(article_of(list(blocks(text)), article))
+    def read(text: str | None, article: list[set[tuple[str, ...]]], template: set[int]) -> str:
+        found = list(blocks(text))
+        shared = {place for place, t in container_texts(found).items() if t in template} if template else set()
+        own = [(path, block) for path, places, block in found if shared.isdisjoint(places)]
+        return "\n\n".join(article_of(own, article) or article_of([(path, block) for path, _, block in found], article))
 
     @F.pandas_udf("string")
-    def main_text(texts: pd.Series, articles: pd.Series) -> pd.Series:
+    def main_text(texts: pd.Series, articles: pd.Series, templates: pd.Series) -> pd.Series:
         known = {a: [{tuple(p) for p in paths} for paths in json.loads(a)] for a in articles.unique()}
-        return pd.Series([read(t, known[a]) for t, a in zip(texts, articles)], dtype=object)
+        shared = {t: set(json.loads(t)) for t in templates.unique()}
+        return pd.Series([read(x, known[a], shared[t]) for x, a, t in zip(texts, articles, templates)], dtype=object)
 
-    return located.join(wrappers, F.col("_host") == F.col("_of")).select(*pages.columns, main_text(page, "_article").alias("main_text"))
+    return located.join(wrappers, F.col("_host") == F.col("_of")).select(
+        *pages.columns, main_text(page, "_article", "_template").alias("main_text"))

@@ -44,6 +44,13 @@ def test_articles_are_read_whole_without_one_mark_around_them(spark):
     assert texts_of(spark, items) == ["Before\n\n" + " ".join(["item"] * 50) + "\n\nAfter"]
 
 
+def test_text_that_a_hosts_pages_share_is_no_article(spark):
+    # Invented pages.
+    page = "<div>Our shop is open</div><div><p>Story {0} of the day<p>Read on<section><h2>Sources</h2><ul><li>book {0}</ul></section></div><div>Call us</div>"
+    found = texts_of(spark, *map(page.format, (1, 2, 3, 3, 3, 3, 3)))
+    assert found == [f"Story {i} of the day\n\nRead on\n\nSources\n\nbook {i}" for i in (1, 2, 3, 3, 3, 3, 3)]
+
+
 def test_wrappers_align_into_optional_and_repeated_groups():
     one = wrappers.page_wrapper([("ul",), ("ul",), ()])
     other = wrappers.page_wrapper([("ul",), ("div", "b"), ()])
