@@ -100,6 +100,8 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], tuple[int, ...],
     path: list[str] = []
     places: list[int] = []
     held: list[str] = []
+    # Open containers that are nested too deep for the path, by tag.
+    deeper: Counter = Counter()
     at, page = 0, page or ""
 
     def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
@@ -120,19 +122,26 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], tuple[int, ...],
             yield from block()
             if path and path[-1].partition(".")[0] == "p":
                 path.pop()
-        if m["end"]:
+        if m["end"] and deeper[tag]:
+            deeper[tag] -= 1
+        elif m["end"]:
             open_tags = [step.partition(".")[0] for step in path]
             if tag in open_tags and (tag in CONTAINERS or open_tags[-1] == tag):
                 yield from block()
                 del path[len(path) - 1 - open_tags[::-1].index(tag):]
+                deeper.clear()
         elif tag not in VOID and not m["attributes"].endswith("/"):
             step = label(tag, m["attributes"])
             if tag == "body":
                 path = [s for s in path if s == "html"]
-            if (tag in CONTAINERS or is_chrome(step)) and len(path) < DEEPEST:
+                deeper.clear()
+            if tag in CONTAINERS or is_chrome(step):
                 yield from block()
-                places[len(path):] = [at]
-                path.append(step)
+                if len(path) < DEEPEST:
+                    places[len(path):] = [at]
+                    path.append(step)
+                else:
+                    deeper[tag] += 1
     held.append(page[at:])
     yield from block()
 

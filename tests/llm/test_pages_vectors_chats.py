@@ -51,6 +51,12 @@ def test_text_that_a_hosts_pages_share_is_no_article(spark):
     assert found == [f"Story {i} of the day\n\nRead on\n\nSources\n\nbook {i}" for i in (1, 2, 3, 3, 3, 3, 3)]
 
 
+def test_ends_of_deep_containers_leave_outer_ones_open():
+    deep = wrappers.DEEPEST + 50
+    page = "<article>" + "<div>" * deep + "in" + "</div>" * (deep - 1) + "last</div>after</article>out"
+    assert [(len(path), text) for path, _, text in wrappers.blocks(page)] == [(wrappers.DEEPEST, "in"), (2, "last"), (1, "after"), (0, "out")]
+
+
 def test_wrappers_align_into_optional_and_repeated_groups():
     one = wrappers.page_wrapper([("ul",), ("ul",), ()])
     other = wrappers.page_wrapper([("ul",), ("div", "b"), ()])
