@@ -51,8 +51,15 @@ class BatchLog:
         return {e["batch"] for e in self.entries()}
 
     def days(self) -> set[str]:
-        """Every day of every applied batch; a batch of several days is named by all of them."""
-        return {day for batch in self.applied() for day in batch.split(",")}
+        """Every day of every applied batch; a batch of several days is named by all of them.
+
+        An entry without a path takes its days back.
+        """
+        found: set[str] = set()
+        for entry in sorted(self.entries(), key=lambda e: json.loads(e["meta"]).get("seq", 0)):
+            days = set(entry["batch"].split(","))
+            found = found | days if entry["path"] else found - days
+        return found
 
     def latest(self) -> dict | None:
         entries = self.entries()
@@ -73,6 +80,8 @@ class BatchLog:
 PARTIAL_SCHEMA = ("txn_id bigint, store_id bigint, customer_id bigint, first_scan timestamp_ntz, items array<bigint>, "
                   "lines array<int>, last_arrival timestamp_ntz, batch string")
 PATTERN_SCHEMA = "pattern string, support bigint, n_items int, day string"
+#: The batch of scans without an arrival time.
+UNDATED = "undated"
 #: Patterns of waiting days are mined together while the minimum count stays within this multiple of the lowest.
 COUNT_GROWTH = 2
 
@@ -89,6 +98,16 @@ def receipt_partials(rows: DataFrame, batch: Column) -> DataFrame:
     )
 
 
+def arrival_day() -> Column:
+    return F.coalesce(F.to_date("arrived_at").cast("string"), F.lit(UNDATED))
+
+
+def contents(partials: DataFrame) -> dict[str, int]:
+    """A fingerprint of each batch's partial summaries."""
+    row = F.xxhash64("txn_id", "store_id", "customer_id", "first_scan", F.array_sort("items"), F.array_sort("lines"), "last_arrival")
+    return {r["batch"]: r["found"] for r in partials.groupBy("batch").agg(F.sum(row.cast("decimal(38,0)")).alias("found")).collect()}
+
+
 class BasketTable:
     """The stored basket table: a folder with one partition of partial summaries per batch."""
 
@@ -110,12 +129,24 @@ class BasketTable:
         (partials.hint("rebalance", "batch").write.partitionBy("batch").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.folder))
 
-    def add_days(self, rows: DataFrame) -> None:
-        """Store the arrival days of ``rows`` that are not stored yet; scans without an arrival time are a batch of their own."""
-        day = F.coalesce(F.to_date("arrived_at").cast("string"), F.lit("undated"))
-        new = rows.where(~day.isin(self.batches()))
-        if not new.isEmpty():
-            self.store(receipt_partials(new, day))
+    def waiting_days(self, rows: DataFrame) -> list[str]:
+        """The arrival days of ``rows`` that are not stored yet or have other scans than when they were stored.
+
+        Only the newest stored day and the scans without an arrival time can still have grown.
+        """
+        stored = self.batches()
+        grown = [*[d for d in stored if d != UNDATED][-1:], *(d for d in stored if d == UNDATED)]
+        waiting = {r["day"] for r in rows.select(arrival_day().alias("day")).distinct().collect()} - set(stored)
+        if grown:
+            now = contents(receipt_partials(rows.where(arrival_day().isin(grown)), arrival_day()))
+            before = contents(self.partials().where(F.col("batch").isin(grown)))
+            waiting |= {day for day in now if now[day] != before[day]}
+        return sorted(waiting)
+
+    def add_days(self, rows: DataFrame, days: list[str]) -> None:
+        """Store these arrival days of ``rows``; scans without an arrival time are a batch of their own."""
+        if days:
+            self.store(receipt_partials(rows.where(arrival_day().isin(days)), arrival_day()))
 
     def current(self) -> DataFrame:
         """One row per receipt, merged from all batches."""
@@ -127,9 +158,10 @@ class BasketTable:
 
 
 def upsert_basket_table(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the arrival days that ``table_dir`` lacks into the basket table; return the whole table."""
+    """Merge the arrival days that ``table_dir`` lacks or has only in part into the basket table; return the whole table."""
     table = BasketTable(spark, table_dir or fresh_path(spark, "basket-table"))
-    table.add_days(scans(spark, folder))
+    rows = scans(spark, folder)
+    table.add_days(rows, table.waiting_days(rows))
     return table.current()
 
 
@@ -174,7 +206,13 @@ def incremental_pattern_refresh(spark: SparkSession, folder: str, fraction: floa
     """
     state = state_dir or fresh_path(spark, "pattern-refresh")
     table, log = BasketTable(spark, f"{state}/baskets"), BatchLog(spark, f"{state}/patterns")
-    table.add_days(scans(spark, folder))
+    rows = scans(spark, folder)
+    waiting = table.waiting_days(rows)
+    # Patterns after a day count all scans until then. Taken back first, so that a stopped run leaves no old ones in the log.
+    old = sorted(day for day in log.days() if waiting and day >= waiting[0])
+    if old:
+        log.record(",".join(old), "", len(log.entries()) + 1)
+    table.add_days(rows, waiting)
     partials = table.partials()
     least = minimum_counts(partials, fraction, early_floor)
     runs: list[dict[str, int]] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketmine.plans import maintenance, receipts, text_lines
 from basketmine.session import fresh_path
@@ -85,6 +86,18 @@ def test_patterns_after_every_day_equal_a_full_run(spark, scan_parts):
     assert _rows(written) == _rows(expected.select(receipts.pattern_string("items"), "support")) != []
 
 
+def test_scans_that_arrive_later_on_a_stored_day_are_added(spark, scan_parts):
+    folder, table_dir, state = (fresh_path(spark, name) for name in ("same-day", "same-day-table", "same-day-state"))
+    day = scan_parts[0].where("date(arrived_at) >= '2026-03-14'").withColumn(
+        "arrived_at", F.when(F.col("txn_id") % 5 > 0, F.col("arrived_at")))
+    for part in (day.where("txn_id % 2 = 0"), day.where("txn_id % 2 = 1")):
+        part.write.mode("append").parquet(f"{folder}/receipt_items.parquet")
+        got = _rows(maintenance.upsert_basket_table(spark, folder, table_dir=table_dir))
+        assert got == _rows(receipts.basket_table(receipts.scans(spark, folder)))
+        patterns = _rows(maintenance.incremental_pattern_refresh(spark, folder, 0.1, state_dir=state))
+        assert patterns == _rows(receipts.mine_receipt_baskets(spark, folder, 0.1))
+
+
 def test_text_folder_is_split_at_the_chosen_delimiter(spark):
     path, out = fresh_path(spark, "folder"), fresh_path(spark, "folder-out")
     lines = ["f,a,,c", "a, c", "a;c", "", "c,a"]
