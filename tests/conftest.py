@@ -7,16 +7,12 @@ without a cluster-provided one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_access import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -46,24 +42,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return data_dir("sf0.01")
-
-
-def duck(folder: str, sql: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB with every table of ``folder`` registered as a view."""
-    con = duckdb.connect()
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{folder}/{name}'")
-    return con.execute(sql).fetchall()
-
-
-def rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def as_multiset(values) -> dict:
-    out: dict = {}
-    for v in values:
-        key = tuple(tuple(x) if isinstance(x, list) else x for x in v)
-        out[key] = out.get(key, 0) + 1
-    return out

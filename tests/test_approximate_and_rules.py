@@ -9,7 +9,7 @@ import pytest
 
 from basketmine.plans import receipts, search, sketches
 
-from conftest import data_dir, duck
+from table_access import data_dir, duck
 
 RECEIPT_BASKETS = """
 SELECT txn_id, min(store_id) AS store_id, min(scanned_at) AS first_scan,

@@ -16,13 +16,14 @@ from basketmine.plans import maintenance, merchandising, orders, receipts, store
 from basketmine.streaming import jobs as streaming
 from basketmine.plans.oracles import ORACLE_SQL
 
-from conftest import data_dir, duck
+from table_access import data_dir, duck
 
 JOBS = {
     name: getattr(module, name)
     for module in (orders, receipts, merchandising, stored_baskets, text_lines, maintenance, streaming)
     for name in ORACLE_SQL
-    if hasattr(module, name)
+    # A module may also import an operator of the same name.
+    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
 }
 
 

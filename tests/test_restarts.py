@@ -9,7 +9,7 @@ from basketmine.plans import maintenance, receipts, text_lines
 from basketmine.session import fresh_path
 from basketmine.streaming import jobs as streaming
 
-from conftest import data_dir
+from table_access import data_dir
 
 
 def _rows(df):
