@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,10 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex}"
 
 
+#: The folder of each table that this process wrote with :func:`written` and still holds.
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to shared storage and return it as read back.
 
@@ -49,4 +54,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`written` returned, once nothing reads it any more."""
+    sc = table.sparkSession.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
