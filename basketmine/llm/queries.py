@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm import (decontamination, language, line_templates, mixing, ring, secret_scan, simhash,
-                            vector_search, wrappers)
+from basketmine.llm import (conversation_repair, decontamination, language, line_templates, mixing, ring, secret_scan, simhash,
+                            url_reputation, vector_codes, vector_search, wrappers)
 from basketmine.sources.tables import read_table
 
 #: A word is a run of other characters than ASCII white space.
@@ -87,3 +91,83 @@ def drop_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines whose template recurs across documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs, key="doc_id", text="text")
+
+
+#: Addresses decided without looking at the host's reputation.
+URL_RULES = {"net/": url_reputation.BLOCK, "example.net/en/": url_reputation.ALLOW,
+             "example.com/de/": url_reputation.BLOCK, "org/fr/": url_reputation.ALLOW}
+
+
+def judge_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Allow or block every page's address by :data:`URL_RULES`, else by how the host's labelled pages turned out."""
+    judged = url_reputation.judge_urls(pages.select("page_id", "url"), outcomes, rules=URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_share", "highest_share")
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every embedding in eight hex pairs, with its squared error and that of all rows of its label."""
+    # Rounding would turn a non-finite component into a number, so those rows go first.
+    raw = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where(raw).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 4096)).alias("vector"))
+    coded, books = vector_codes.encode(vectors, "vector", order=["vec_id"], parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def _repair_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum up each conversation from its turns in order, holding one batch of them at a time."""
+    now, report = None, None
+
+    def finish() -> pd.DataFrame:
+        gaps = report["last_turn"] - report["first_turn"] + 1 - report["turns"] if report["turns"] else 0
+        found = [report[c] for c in ("blank", "duplicate", "truncated", "illegal", "cost")]
+        return pd.DataFrame([[now, gaps, *found, "".join(report["audit"]), report["sha"].hexdigest()]], columns=REPAIR_COLUMNS)
+
+    for batch in batches:
+        for r in batch.itertuples(index=False):
+            if report is None or r.conversation != now:
+                if report is not None:
+                    yield finish()
+                now = r.conversation
+                report = dict.fromkeys(("blank", "duplicate", "truncated", "illegal", "cost", "turns", "first_turn", "last_turn"), 0)
+                report |= {"audit": [], "sha": hashlib.sha256(), "role": None, "joint": b""}
+            report["audit"].append(r.edit)
+            report["cost"] += r.cost
+            if r.edit != conversation_repair.INSERT:
+                if r.fault:
+                    report[r.fault] += 1
+                report["illegal"] += report["role"] is not None and report["role"] + r.old_role[:1] not in ("su", "ua", "au")
+                report["role"] = r.old_role[:1]
+                if r.turn is not None and (not report["turns"] or int(r.turn) != report["last_turn"]):
+                    report["last_turn"] = int(r.turn)
+                    report["first_turn"] = report["first_turn"] if report["turns"] else int(r.turn)
+                    report["turns"] += 1
+            if r.edit != conversation_repair.DELETE:
+                report["sha"].update(report["joint"] + f"{r.role}:{r.text}".encode())
+                report["joint"] = b"\n"
+    if report is not None:
+        yield finish()
+
+
+REPAIR_COLUMNS = ["found_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"]
+
+
+def repair_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each of the ``conversations``, the cheapest edits that mend it, and the SHA-256 of the result.
+
+    A digest depends on everything before it, so the turns of one conversation
+    pass through one task in order; it holds one batch at a time.
+    """
+    # As text, numbers stay exact beside nulls.
+    repaired = conversation_repair.repair(turns).withColumns({c: F.col(c).cast("string") for c in ("conversation", "turn")})
+    ordered = repaired.repartition("conversation").sortWithinPartitions("conversation", "at", "place")
+    found = ordered.mapInPandas(_repair_digests, "found_id string, gaps bigint, blank bigint, duplicate bigint, truncated bigint, "
+                                                 "illegal bigint, cost bigint, audit string, repaired_sha256 string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in REPAIR_COLUMNS[1:7]]
+    return conversations.select("conv_id").distinct().join(found, F.col("conv_id").cast("string").eqNullSafe(F.col("found_id")), "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256"))
