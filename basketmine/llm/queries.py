@@ -120,18 +120,18 @@ def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _repair_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sum up each conversation from its turns in order, holding one batch of them at a time."""
-    now, report = None, None
+    now, report, done = None, None, []
 
-    def finish() -> pd.DataFrame:
+    def finish() -> None:
         gaps = report["last_turn"] - report["first_turn"] + 1 - report["turns"] if report["turns"] else 0
         found = [report[c] for c in ("blank", "duplicate", "truncated", "illegal", "cost")]
-        return pd.DataFrame([[now, gaps, *found, "".join(report["audit"]), report["sha"].hexdigest()]], columns=REPAIR_COLUMNS)
+        done.append((now, gaps, *found, "".join(report["audit"]), report["sha"].hexdigest()))
 
     for batch in batches:
         for r in batch.itertuples(index=False):
             if report is None or r.conversation != now:
                 if report is not None:
-                    yield finish()
+                    finish()
                 now = r.conversation
                 report = dict.fromkeys(("blank", "duplicate", "truncated", "illegal", "cost", "turns", "first_turn", "last_turn"), 0)
                 report |= {"audit": [], "sha": hashlib.sha256(), "role": None, "joint": b""}
@@ -149,8 +149,11 @@ def _repair_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if r.edit != conversation_repair.DELETE:
                 report["sha"].update(report["joint"] + f"{r.role}:{r.text}".encode())
                 report["joint"] = b"\n"
+        yield pd.DataFrame(done, columns=REPAIR_COLUMNS)
+        done.clear()
     if report is not None:
-        yield finish()
+        finish()
+        yield pd.DataFrame(done, columns=REPAIR_COLUMNS)
 
 
 REPAIR_COLUMNS = ["found_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"]
