@@ -156,6 +156,7 @@ def mine(
     min_length: int = 2,
     max_length: int | None = None,
     starts: DataFrame | None = None,
+    apart: DataFrame | None = None,
     store: TableStore | None = None,
 ) -> MiningResult:
     """Mine every frequent itemset of ``baskets[items]``, per value of ``keys``.
@@ -169,6 +170,10 @@ def mine(
     ``starts``, a table of the key columns and ``item`` without repeats, limits
     the sets of two or more items to those that hold one of its items; these
     then stand first in ``items``.
+
+    ``apart``, a table of ``item`` and ``other``, names items that no set may
+    hold together, such as a product and its own category. Sets with both are
+    never built, so they cost nothing.
     """
     _validate(min_support, min_count, min_length, max_length)
     spark = baskets.sparkSession
@@ -241,6 +246,9 @@ def mine(
             coded = coded.join(first, [*kc, "item"], "left").withColumn("code", F.col("code") + late).drop("_late")
         coded = store.persist(coded, "items")
     n_frequent = coded.count()
+    barred = None
+    if apart is not None:
+        barred = store.load("barred") or store.persist(_barred(apart, coded, kc), "barred")
 
     results: list[DataFrame] = []
     if min_length <= 1:
@@ -249,7 +257,7 @@ def mine(
                          F.lit(1).alias("length"))
         )
     if (max_length is None or max_length >= 2) and n_frequent > 0:
-        rounds = _rounds(clean, coded, keyed, keep_frequent, max_length, store)
+        rounds = _rounds(clean, coded, keyed, keep_frequent, max_length, store, barred)
         if rounds:
             longer = rounds[0]
             for r in rounds[1:]:
@@ -319,18 +327,38 @@ def _decode(found: DataFrame, coded: DataFrame, keyed: bool) -> DataFrame:
     )
 
 
-def _rounds(clean, coded, keyed, keep_frequent, max_length, store):
+def _barred(apart: DataFrame, coded: DataFrame, kc: list[str]) -> DataFrame:
+    """For each code ``x``, the higher codes that may not join it in a set."""
+    pairs = apart.select("item", "other").union(apart.select("other", "item"))
+    one = coded.select(*kc, "item", F.col("code").alias("x"))
+    two = coded.select(*kc, F.col("item").alias("other"), F.col("code").alias("y"))
+    return pairs.join(one, "item").join(two, [*kc, "other"]).where("y > x").groupBy("x").agg(F.collect_set("y").alias("barred"))
+
+
+def _without_barred(rows: DataFrame, barred: DataFrame | None) -> DataFrame:
+    """Take the items that may not join the newest item of each row's set out of its tail."""
+    if barred is None:
+        return rows
+    tail = F.when(F.col("barred").isNull(), F.col("tail")).otherwise(F.array_except("tail", "barred"))
+    return rows.join(barred, F.element_at("codes", -1) == F.col("x"), "left").withColumn("tail", tail).drop("x", "barred")
+
+
+def _rounds(clean, coded, keyed, keep_frequent, max_length, store, barred=None):
     """Run the counting rounds; returns the frequent code sets of length 2 and up."""
     kc = ["_k"] if keyed else []
 
     def level1() -> DataFrame:
         encoded = store.load("encoded") or _encode(clean, coded, keyed, store)
-        return encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).where(
+        singles = encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).where(
             F.col("x") < NO_START).select(
             *kc,
             F.array("x").alias("codes"),
             F.slice("_e", F.col("p") + 2, F.size("_e") - F.col("p") - 1).alias("tail"),
-        ).where(F.size("tail") > 0)
+        )
+        return _without_barred(singles, barred).where(F.size("tail") > 0)
+
+    def extend(rows: DataFrame) -> DataFrame:
+        return _without_barred(_extend(rows, keyed), barred)
 
     def survivors(cand: DataFrame, freq: DataFrame, length: int) -> DataFrame:
         side = freq.select(*kc, "codes")
@@ -358,13 +386,13 @@ def _rounds(clean, coded, keyed, keep_frequent, max_length, store):
             if not more_possible(n_freq, length):
                 return results
             # The earlier run stopped before writing this round's rows: rebuild them.
-            nxt = survivors(_extend(rows if rows is not None else level1(), keyed), freq, length)
+            nxt = survivors(extend(rows if rows is not None else level1()), freq, length)
         rows = nxt
     if rows is None:
         rows = level1()
 
     while max_length is None or length < max_length:
-        cand = _extend(rows, keyed)
+        cand = extend(rows)
         counted = cand.groupBy(*kc, "codes").agg(F.count(F.lit(1)).alias("support"))
         freq = store.persist(
             keep_frequent(counted).select(*kc, "codes", "support",

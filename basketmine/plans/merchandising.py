@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.patterns import pattern_string
+from basketmine.functions.significance import log10_chance
+from basketmine.operators.cube import mine_cube
 from basketmine.operators.groups import connect
 from basketmine.operators.mining import mine
 from basketmine.operators.patterns import association_rules, held_sets
 from basketmine.operators.sequences import frequent_sequences
+from basketmine.operators.utility import high_utility_itemsets
 from basketmine.plans.receipts import FRACTION, pair_supports, receipt_baskets, scans, sold_item
 from basketmine.session import written
 from basketmine.sources.tables import read_table
@@ -92,3 +97,75 @@ def mine_customer_sequences(spark: SparkSession, folder: str, fraction: float =
     ).where("customer IS NOT NULL").withColumn("at", F.struct("first_scan", "txn_id"))
     return frequent_sequences(visits, fraction).select(
         F.array_join("steps", " > ").alias("sequence"), F.size("steps").alias("n_steps"), "support")
+
+
+def high_revenue_itemsets(spark: SparkSession, folder: str, share: float = 0.002, min_count: int = 10) -> DataFrame:
+    """Product sets that earn at least ``share`` of all revenue when bought together, rare but expensive ones included.
+
+    ``min_count`` receipts must hold a set, or every part of one bulk purchase
+    would qualify. Re-sent copies of a line count once; lines without a usable
+    price earn nothing.
+    """
+    amount = F.col("qty") * F.col("unit_price")
+    usable = (F.col("unit_price") >= 0) & (F.col("unit_price") < float("inf"))
+    # Dealt by receipt once, the rows stay where they are for all three groupings.
+    lines = scans(spark, folder).where(sold_item().isNotNull()).select(
+        "txn_id", "line_no", "item_id", F.when(usable, amount).otherwise(0.0).alias("amount")).repartition("txn_id")
+    earned = lines.dropDuplicates(["txn_id", "line_no"]).groupBy("txn_id", "item_id").agg(F.sum("amount").alias("earned"))
+    receipts = written(earned.groupBy("txn_id").agg(
+        F.collect_list(F.struct(F.col("item_id").alias("item"), "earned")).alias("sold")), "receipt-revenue")
+    whole = F.aggregate("sold", F.lit(0.0), lambda total, s: total + s["earned"])
+    total = receipts.agg(F.sum(whole)).first()[0] or 0.0
+    found = high_utility_itemsets(receipts, share * total, min_count)
+    return found.select(pattern_string("items").alias("pattern"), "support", "revenue")
+
+
+def multilevel_itemsets(spark: SparkSession, folder: str, fraction: float = 0.02) -> DataFrame:
+    """What is bought together across products, categories and departments.
+
+    A receipt holds its products and everything above them. No set holds a
+    product with its own category or department, or a category with a
+    department that one of its products belongs to: those always go together.
+    """
+    named = lambda kind, column: F.concat(F.lit(f"{kind}:"), F.col(column).cast("string"))
+    product, category, department = named("product", "item_id"), named("category", "category"), named("department", "department")
+    products = read_table(spark, folder, "products").select("item_id", "category", "department")
+    sold = scans(spark, folder).select("txn_id", sold_item().alias("item_id")).join(products, "item_id", "left")
+    members = sold.select("txn_id", F.explode(F.array(product, category, department)).alias("member"))
+    baskets = members.groupBy("txn_id").agg(F.collect_set("member").alias("items"))
+    under = F.explode(F.array(*(F.struct(low.alias("item"), high.alias("other")) for low, high in (
+        (product, category), (product, department), (category, department))))).alias("under")
+    found = mine(baskets, min_support=fraction, apart=products.select(under).select("under.*").distinct())
+    return found.itemsets.select(F.array_sort("items").alias("members"), "support")
+
+
+def pattern_cube(spark: SparkSession, folder: str, fraction: float = FRACTION, floor_count: int = 10) -> DataFrame:
+    """Frequent product sets for every combination of region, store format and month, with all subtotals and the total."""
+    stores = read_table(spark, folder, "stores").select("store_id", "region", "store_format")
+    baskets = receipt_baskets(scans(spark, folder)).join(stores, "store_id", "left")
+    found = mine_cube(baskets, ["region", "store_format", "month"], min_support=fraction, count_floor=floor_count)
+    return found.select("fixed_by", "region", "store_format", "month", pattern_string("items").alias("pattern"), "support", "min_count")
+
+
+def significant_pairs(spark: SparkSession, folder: str, error_rate: float = 0.05) -> DataFrame:
+    """Product pairs that share more receipts than chance explains, rare ones included.
+
+    A pair's chance comes from an exact one-sided test. It is multiplied by the
+    number of possible pairs, so that among products bought independently of
+    each other at most ``error_rate`` of such reports name any pair.
+    """
+    baskets = written(receipt_baskets(scans(spark, folder)).select("items"), "receipt-items")
+    n = baskets.count()
+    sold = written(baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("support")), "item-supports")
+    k = sold.count()
+    later = F.explode(F.slice("items", F.col("at") + 2, F.size("items")))
+    pairs = baskets.select("items", F.posexplode("items").alias("at", "item_a")).select("item_a", later.alias("item_b")).groupBy(
+        "item_a", "item_b").agg(F.count("*").alias("support_ab"))
+    support = lambda side: sold.select(F.col("item").alias(f"item_{side}"), F.col("support").alias(f"support_{side}"))
+    known = pairs.join(support("a"), "item_a").join(support("b"), "item_b")
+    # Pairs that meet no more often than expected cannot be significant.
+    often = known.where(F.col("support_ab").cast("double") * n > F.col("support_a").cast("double") * F.col("support_b"))
+    chance = log10_chance(F.lit(n), "support_a", "support_b", "support_ab")
+    limit = math.log10(error_rate) - math.log10(max(k * (k - 1) / 2, 1))
+    return often.withColumn("log10_p", chance).where(F.col("log10_p") <= limit).select(
+        "item_a", "item_b", "support_a", "support_b", "support_ab", "log10_p")

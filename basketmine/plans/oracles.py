@@ -562,6 +562,73 @@ SELECT antecedent, consequent, discounted, carriers, support, support / carriers
 FROM counted JOIN sold ON item = consequent
 """
 
+_SOLD = """SELECT txn_id AS tid, item_id AS item, sum(CASE WHEN unit_price >= 0 AND isfinite(unit_price) THEN qty * unit_price ELSE 0 END) AS earned
+FROM (SELECT DISTINCT ON (txn_id, line_no) * FROM receipt_items) WHERE qty > 0 AND item_id IS NOT NULL GROUP BY txn_id, item_id"""
+
+
+def revenue_sets_sql(share: float, min_count: int) -> str:
+    """All sets held by ``min_count`` receipts, their revenue carried along, then those that earn enough."""
+    parts = [f"b AS ({_SOLD})", "o1 AS (SELECT tid, [item] AS items, item AS last, earned FROM b)"]
+    for size in range(2, LEVELS + 1):
+        parts.append(f"c{size} AS (SELECT o.tid, list_append(o.items, b.item) AS items, b.item AS last, o.earned + b.earned AS earned "
+                     f"FROM o{size - 1} o JOIN b ON o.tid = b.tid AND b.item > o.last)")
+        parts.append(f"f{size} AS (SELECT items, count(*) AS support, sum(earned) AS revenue FROM c{size} GROUP BY items HAVING count(*) >= {min_count})")
+        parts.append(f"o{size} AS (SELECT c{size}.* FROM c{size} SEMI JOIN f{size} USING (items))")
+    every = " UNION ALL ".join(f"SELECT * FROM f{size}" for size in range(2, LEVELS + 1))
+    return (f"WITH {', '.join(parts)} SELECT {pattern_of('items')} AS pattern, support::BIGINT AS support, revenue FROM ({every}) "
+            f"WHERE revenue >= {share!r}::DOUBLE * (SELECT sum(earned) FROM b)")
+
+
+HIGH_REVENUE_ITEMSETS_SQL = revenue_sets_sql(0.002, 10)
+
+
+def multilevel_sql(fraction: float) -> str:
+    """Sets over products and what lies above them; a member never joins a set that holds something above or below it."""
+    parts = [
+        f"least AS (SELECT greatest(1, floor(count(DISTINCT txn_id) * {fraction!r}::DOUBLE)) AS m FROM receipt_items)",
+        "sold AS (SELECT DISTINCT txn_id AS tid, item_id FROM receipt_items WHERE qty > 0 AND item_id IS NOT NULL)",
+        "named AS (SELECT item_id, 'category:' || category AS c, 'department:' || department AS d FROM products)",
+        "held AS (SELECT tid, 'product:' || item_id AS item FROM sold UNION SELECT tid, c FROM sold JOIN named USING (item_id) "
+        "UNION SELECT tid, d FROM sold JOIN named USING (item_id))",
+        "above AS (SELECT item, list(DISTINCT high) AS high FROM (SELECT 'product:' || item_id AS item, unnest([c, d]) AS high FROM named "
+        "UNION ALL SELECT c, d FROM named) GROUP BY item)",
+        "f1 AS (SELECT item FROM held GROUP BY item HAVING count(*) >= (SELECT m FROM least))",
+        "b AS (SELECT tid, item, coalesce(high, []) AS high FROM held JOIN f1 USING (item) LEFT JOIN above USING (item))",
+        "o1 AS (SELECT tid, [item] AS items, item AS last, high FROM b)",
+    ]
+    for size in range(2, LEVELS + 1):
+        parts.append(f"c{size} AS (SELECT o.tid, list_append(o.items, b.item) AS items, b.item AS last, list_concat(o.high, b.high) AS high "
+                     f"FROM o{size - 1} o JOIN b ON o.tid = b.tid AND b.item > o.last "
+                     "WHERE NOT list_contains(o.high, b.item) AND NOT list_has_any(o.items, b.high))")
+        parts.append(f"f{size} AS (SELECT items, count(*) AS support FROM c{size} GROUP BY items HAVING count(*) >= (SELECT m FROM least))")
+        parts.append(f"o{size} AS (SELECT c{size}.* FROM c{size} SEMI JOIN f{size} USING (items))")
+    every = " UNION ALL ".join(f"SELECT * FROM f{size}" for size in range(2, LEVELS + 1))
+    return f"WITH {', '.join(parts)} SELECT items AS members, support::BIGINT AS support FROM ({every})"
+
+
+MULTILEVEL_ITEMSETS_SQL = multilevel_sql(0.02)
+
+_CELLS = """SELECT {'by': f, 'region': CASE WHEN contains(f, 'region') THEN region END,
+    'store_format': CASE WHEN contains(f, 'store_format') THEN store_format END, 'month': CASE WHEN contains(f, 'month') THEN month END} AS k, tid
+FROM (SELECT txn_id AS tid, min(store_id) AS store_id, strftime(min(scanned_at), '%Y-%m') AS month FROM receipt_items GROUP BY txn_id)
+LEFT JOIN stores USING (store_id), (SELECT unnest(['', 'region', 'store_format', 'region+store_format', 'month', 'region+month',
+    'store_format+month', 'region+store_format+month']) AS f)"""
+PATTERN_CUBE_SQL = f"""
+WITH thr AS (SELECT k, greatest(10, floor(count(*) * 0.01::DOUBLE))::BIGINT AS m FROM ({_CELLS}) GROUP BY k)
+SELECT p.k['by'] AS fixed_by, p.k['region'] AS region, p.k['store_format'] AS store_format, p.k['month'] AS month,
+       {pattern_of('p.items')} AS pattern, p.support::BIGINT AS support, thr.m AS min_count
+FROM ({levelwise_sql(_CELLS, "SELECT DISTINCT k, tid, item_id AS item FROM (" + _CELLS + ") JOIN receipt_items ON txn_id = tid WHERE qty > 0 AND item_id IS NOT NULL",
+                     fraction=0.01, floor_count=10)}) p JOIN thr ON p.k IS NOT DISTINCT FROM thr.k
+"""
+
+LAST_CLICK_BEFORE_SALE_SQL = """
+WITH s AS (SELECT DISTINCT txn_id, line_no, item_id, scanned_at FROM receipt_items WHERE qty > 0 AND item_id IS NOT NULL),
+c AS (SELECT DISTINCT event_id, ts, query, clicked_item_id FROM search_events WHERE clicked_item_id IS NOT NULL),
+l AS (SELECT txn_id, line_no, max({'ts': ts, 'event_id': event_id, 'query': query}) AS c FROM s JOIN c ON clicked_item_id = item_id AND ts <= scanned_at
+      GROUP BY txn_id, line_no)
+SELECT txn_id, line_no, item_id, scanned_at, c.event_id AS event_id, c.ts AS clicked_at, c.query AS query FROM s LEFT JOIN l USING (txn_id, line_no)
+"""
+
 # --- stored baskets --------------------------------------------------------------
 
 DEDUPE_BASKET_ITEMS_SQL = """
@@ -644,6 +711,10 @@ ORACLE_SQL = {
     "product_groups": PRODUCT_GROUPS_SQL,
     "pattern_revenue": PATTERN_REVENUE_SQL,
     "rule_lift_by_discount": RULE_LIFT_BY_DISCOUNT_SQL,
+    "high_revenue_itemsets": HIGH_REVENUE_ITEMSETS_SQL,
+    "multilevel_itemsets": MULTILEVEL_ITEMSETS_SQL,
+    "pattern_cube": PATTERN_CUBE_SQL,
+    "last_click_before_sale": LAST_CLICK_BEFORE_SALE_SQL,
     "dedupe_basket_items": DEDUPE_BASKET_ITEMS_SQL,
     "format_patterns": FORMAT_PATTERNS_SQL,
     "mine_basket_sets": MINE_BASKET_SETS_SQL,

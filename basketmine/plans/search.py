@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from basketmine.functions.names import normalize_name
+from basketmine.operators.asof import with_latest
 from basketmine.operators.mining import mine
+from basketmine.plans.receipts import scans, sold_item
 from basketmine.sources.tables import read_table
 
 FRACTION = 0.01
@@ -84,3 +86,16 @@ def next_query_suggestions(spark: SparkSession, folder: str, fraction: float = F
     w = Window.partitionBy("query").orderBy(F.desc("confidence"), F.asc("suggestion"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "query", F.col("rank").cast("int"), "suggestion", "confidence")
+
+
+def last_click_before_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product sold, with the last search click on that product before the sale (nulls if there was none).
+
+    Shoppers and web visitors share no id, so any visitor's click counts.
+    """
+    sales = scans(spark, folder).where(sold_item().isNotNull()).select("txn_id", "line_no", "item_id", "scanned_at").dropDuplicates(
+        ["txn_id", "line_no"])
+    clicks = search_events(spark, folder).where("clicked_item_id IS NOT NULL").select(
+        F.col("clicked_item_id").alias("item_id"), F.col("ts").alias("clicked_at"), "event_id", "query").dropDuplicates(["event_id"])
+    return with_latest(sales, clicks, "item_id", "scanned_at", order=["clicked_at", "event_id"],
+                       take=["event_id", "clicked_at", "query"])

@@ -17,6 +17,7 @@ from basketmine.operators.mining import mine
 from basketmine.operators.sketches import cms_estimate, cms_width, count_min_sketch
 from basketmine.plans.receipts import receipt_baskets, scans, sold_item
 from basketmine.plans.text_lines import lines_table
+from basketmine.session import written
 
 SKETCH_DEPTH = 10
 
@@ -112,3 +113,39 @@ def sampled_frequent_itemsets(spark: SparkSession, folder: str, fraction: float
     found = mine(sampled, min_count=threshold).itemsets
     return found.select(pattern_string("items").alias("pattern"),
                         F.round(F.col("support") / F.lit(p)).cast("bigint").alias("support"))
+
+
+#: Registers of a customer sketch as a power of two: 16 KB at most, off by 0.8% on average.
+CUSTOMER_REGISTERS = 14
+
+
+def daily_customer_sketches(scan_rows: DataFrame) -> DataFrame:
+    """One sketch of the loyalty customers for each store and day: its size is bounded, whatever the number of customers."""
+    return scan_rows.groupBy("store_id", F.to_date("scanned_at").alias("day")).agg(
+        F.hll_sketch_agg("customer_id", F.lit(CUSTOMER_REGISTERS)).alias("customers"))
+
+
+def customers_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Estimated distinct customers of each store over any range of days, from stored sketches alone."""
+    return sketches.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).groupBy("store_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"))
+
+
+def rolling_customers(sketches: DataFrame, days: int) -> DataFrame:
+    """For each sketch's store and day, the distinct customers of that day and the ``days - 1`` before it."""
+    reach = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spread = sketches.select("store_id", "day", "customers", reach.alias("later")).select(
+        "store_id", F.date_add("day", F.col("later")).alias("day"), "customers", (F.col("later") == 0).alias("own"))
+    # Days without a sketch of their own are not asked for.
+    return spread.groupBy("store_id", "day").agg(F.hll_union_agg("customers").alias("all"), F.max("own").alias("own")).where("own").select(
+        "store_id", "day", F.hll_sketch_estimate("all").alias("customers"))
+
+
+def rolling_store_customers(spark: SparkSession, folder: str, days: int = 28, out_path: str | None = None) -> DataFrame:
+    """How many different loyalty customers each store reached in the ``days`` up to each day, within about 3%.
+
+    The scans are read once, to write the daily sketches (to ``out_path`` if
+    given); every figure comes from those.
+    """
+    sketches = written(daily_customer_sketches(scans(spark, folder)), "customer-sketches", out_path)
+    return rolling_customers(sketches, days)

@@ -46,13 +46,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 _FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to shared storage and return it as read back.
+def written(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once to shared storage (a new folder at ``path`` if given) and return it as read back.
 
     Later steps then start from files every executor can read, so a lost
     executor costs at most the step that was running.
     """
-    path = fresh_path(df.sparkSession, label)
+    path = path or fresh_path(df.sparkSession, label)
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path

@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from basketmine.plans import maintenance, merchandising, orders, receipts, stored_baskets, text_lines
+from basketmine.plans import maintenance, merchandising, orders, receipts, search, stored_baskets, text_lines
 from basketmine.streaming import jobs as streaming
 from basketmine.plans.oracles import ORACLE_SQL
 
@@ -20,7 +20,7 @@ from table_access import data_dir, duck
 
 JOBS = {
     name: getattr(module, name)
-    for module in (orders, receipts, merchandising, stored_baskets, text_lines, maintenance, streaming)
+    for module in (orders, receipts, merchandising, search, stored_baskets, text_lines, maintenance, streaming)
     for name in ORACLE_SQL
     # A module may also import an operator of the same name.
     if getattr(getattr(module, name, None), "__module__", None) == module.__name__
