@@ -52,6 +52,14 @@ CHROME_WORDS = frozenset("""ad ads advert adverts advertisement advertising aler
     modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion
     recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription
     teaser toolbar topbar widget""".split())
+#: A name with one of these words tells how a page is set up, not what the element holds ("has-sidebar", "comments-open").
+STATE_WORDS = frozenset("closed disabled enabled has hide is no off on open show with without".split())
+#: So does a wrapper that is named for the content, whatever else is inside.
+WRAP_WORDS, INSIDE_WORDS = frozenset(("wrap", "wrapper")), frozenset(("content", "main"))
+#: Elements that stand for the article itself, whatever names an editor gave them.
+ARTICLE_TAGS = frozenset(("article", "main"))
+#: A form with one of these inside is wrapped around the page; a real form has none.
+PAGE_TAGS = frozenset("article aside footer header main nav section".split())
 #: Words and elements that mark the article itself.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 #: Without such a mark, the article is the innermost container that holds this share of a host's text.
@@ -62,7 +70,7 @@ PARTS = frozenset("blockquote dl figure ol table ul".split())
 TEMPLATE_SHARE = 0.5
 #: ... and on this many at least; fewer do not tell a template from a repeated article.
 TEMPLATE_PAGES = 3
-#: Containers nested deeper than this are read as part of the one around them.
+#: Containers nested deeper than this are read as part of the one around them, but for the first that is no article.
 DEEPEST = 100
 SLOT = "#"
 
@@ -71,8 +79,16 @@ def label(tag: str, attributes: str) -> str:
     """A tag with the words of its class, id and role that say what it holds."""
     if tag in ("html", "body") or "=" not in attributes:
         return tag
-    names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found)))
-    words = {w.lower() for w in NAME_WORD.findall(names)} & (CHROME_WORDS | ARTICLE_WORDS)
+    words = set()
+    for found in NAMES.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).split():
+            parts = [w.lower() for w in NAME_WORD.findall(name)]
+            if tag in ARTICLE_TAGS and (found[0][:2].lower() == "id" or parts[:1] != parts):
+                # Ids and compound names of an article often come from its title or topics.
+                continue
+            whole = WRAP_WORDS.intersection(parts) and INSIDE_WORDS.intersection(parts)
+            chrome = frozenset() if whole or STATE_WORDS.intersection(parts) else CHROME_WORDS
+            words |= (chrome | ARTICLE_WORDS).intersection(parts)
     return ".".join([tag, *sorted(words)])
 
 
@@ -131,13 +147,14 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], tuple[int, ...],
                 del path[len(path) - 1 - open_tags[::-1].index(tag):]
                 deeper.clear()
         elif tag not in VOID and not m["attributes"].endswith("/"):
-            step = label(tag, m["attributes"])
+            # Names of inline elements, such as colours of program code, say nothing about the page.
+            step = label(tag, m["attributes"]) if structural else tag
             if tag == "body":
                 path = [s for s in path if s == "html"]
                 deeper.clear()
             if tag in CONTAINERS or is_chrome(step):
                 yield from block()
-                if len(path) < DEEPEST:
+                if len(path) < DEEPEST or is_chrome(step) and not any(map(is_chrome, path)):
                     places[len(path):] = [at]
                     path.append(step)
                 else:
@@ -225,11 +242,13 @@ def article_slots(wrapper: tuple[Group, ...], sizes: dict[tuple[str, ...], int])
     inside marked articles, those of the smallest container that covers the
     articles as a whole, and all slots that do not stand besides an article.
     """
-    clean = set()
-    for path in slots(wrapper):
+    clean, paths = set(), set(slots(wrapper))
+    around = {path[:i + 1] for path in paths for i, s in enumerate(path) if s.partition(".")[0] == "form" and any(
+        below.partition(".")[0] in PAGE_TAGS or is_article(below) for below in path[i + 1:])}
+    for path in paths:
         inside = next((i for i, s in enumerate(path) if is_article(s) and not is_chrome(s)), len(path))
         # An article's own header holds its headline; any other part besides the article counts against the slot.
-        if not any(is_chrome(s) and not (i > inside and is_header(s)) for i, s in enumerate(path)):
+        if not any(is_chrome(s) and not (i > inside and is_header(s)) and path[:i + 1] not in around for i, s in enumerate(path)):
             clean.add(path)
     marked = {p for p in clean if any(map(is_article, p))}
     root: tuple[str, ...] = ()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from basketmine.llm import preferences, vector_search, wrappers
 
@@ -57,6 +58,21 @@ def test_ends_of_deep_containers_leave_outer_ones_open():
     assert [(len(path), text) for path, _, text in wrappers.blocks(page)] == [(wrappers.DEEPEST, "in"), (2, "last"), (1, "after"), (0, "out")]
 
 
+@pytest.mark.parametrize("layout", [
+    "<form id=aspnetForm>{menu}<div class=content>{text}</div><footer>Imprint</footer></form>",
+    "<div class='content-sidebar-wrap'><main>{text}</main><aside>More</aside></div>{menu}",
+    "<div class='page has-sidebar'>{menu}<article>{text}</article></div>",
+    "<article class='post comments-open category-search' id='form-search-tips'>{text}</article><div class=comments><p>First!</p></div>",
+    "<article>{text}</article>" + "<div>" * 120 + "{menu}" + "</div>" * 120,
+])
+def test_names_and_forms_around_an_article_do_not_hide_it(spark, layout):
+    # Invented pages in common layouts.
+    page = layout.format(menu="<nav>Home</nav><div class='sidebar-wrapper'>Tags</div>",
+                         text="<h1>Title</h1><p>Some text</p><pre>x = 1 <span class='hljs-comment'># why</span></pre>")
+    df = spark.createDataFrame([("http://a.example/1", f"<body>{page}</body>")], "url string, page string")
+    assert wrappers.extract_main_text(df, url="url", page="page").first().main_text == "Title\n\nSome text\n\nx = 1 # why"
+
+
 def test_wrappers_align_into_optional_and_repeated_groups():
     one = wrappers.page_wrapper([("ul",), ("ul",), ()])
     other = wrappers.page_wrapper([("ul",), ("div", "b"), ()])
