@@ -62,13 +62,14 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def scan_documents_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Count the secrets of each kind in every document and list where they are."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    kinds = [r.kind for r in secret_scan.RULES]
-    found = secret_scan.find_secrets(docs, key="doc_id", text="text").select("doc_id", "secrets")
-    count = lambda i: F.size(F.filter("secrets", lambda s: s["rule"] == i)).cast("bigint").alias(f"n_{kinds[i]}")
-    names = F.array(*map(F.lit, kinds))
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", names[s["rule"]], s["start"], s["end"])), ",")
-    found = found.select("doc_id", *(count(i) for i in range(len(kinds))), spans.alias("spans"))
-    return found.select("doc_id", *(f"n_{k}" for k in kinds), F.sha2("spans", 256).alias("base_sha256"), "spans")
+    rules = secret_scan.RULES + secret_scan.KEY_RULES
+    base = range(len(secret_scan.RULES))
+    found = secret_scan.find_secrets(docs, key="doc_id", text="text", rules=rules).select("doc_id", "secrets")
+    count = lambda i: F.size(F.filter("secrets", lambda s: s["rule"] == i)).cast("bigint").alias(f"n_{rules[i].kind}")
+    names = F.array(*(F.lit(r.kind) for r in rules))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rule"]], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, base), F.sha2(listed(F.filter("secrets", lambda s: s["rule"] < len(base))), 256).alias("base_sha256"),
+                        listed("secrets").alias("spans"))
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
