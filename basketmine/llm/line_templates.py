@@ -40,21 +40,22 @@ def words_of(text: str | Column) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
-def lines_of(df: DataFrame, text: str, depth: int, min_documents: int, min_documents_long: int) -> DataFrame:
-    """(doc, line, body, exact, leaf, needed) for every line that has words.
+def lines_of(df: DataFrame, key: str, text: str, depth: int, min_documents: int, min_documents_long: int) -> DataFrame:
+    """(doc, line, body, exact, leaf, needed, owner) for every line that has words.
 
-    ``exact`` tells all words apart. ``needed`` is the number of documents that
+    ``exact`` tells all words apart. ``owner`` is the document's key for passages, else null. ``needed`` is the number of documents that
     make the line recur; it is the same in a whole leaf, whose lines have equally many words.
     """
-    lines = df.select("doc", F.posexplode(F.split(text, "\n")).alias("line", "body")).withColumn("words", words_of("body"))
+    lines = df.select("doc", F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "body")).withColumn("words", words_of("body"))
     return lines.where(F.size("words") > 0).select(
         "doc", "line", "body", F.xxhash64("words").alias("exact"),
         F.xxhash64(F.size("words"), masked(F.array_join(F.slice("words", 1, depth), " "))).alias("leaf"),
-        F.when(F.size("words") > LONG_LINE, min_documents_long).otherwise(min_documents).alias("needed"))
+        F.when(F.size("words") > LONG_LINE, min_documents_long).otherwise(min_documents).alias("needed"),
+        F.when(F.size("words") > LONG_LINE, F.struct("key")).alias("owner"))
 
 
 def recurring_lines(lines: DataFrame, min_constant: float) -> DataFrame:
-    """(doc, line) of all lines whose template or exact words occur in as many documents as they need."""
+    """(doc, line) of all lines whose template or exact words occur in as many documents as they need, but for the first copy of each passage."""
     places = written(lines.drop("body"), "line-places")
     # Where all lines of a leaf are equal, their exact words tell whether they recur; only other leaves need templates.
     leaves = (places.groupBy("leaf", "needed", "doc").agg(F.min("exact").alias("low"), F.max("exact").alias("high"))
@@ -81,7 +82,9 @@ def recurring_lines(lines: DataFrame, min_constant: float) -> DataFrame:
     marks = matched.unionByName(places.select("doc", "line", "needed", F.col("exact").alias("mark")))
     boilerplate = (marks.select("mark", "needed", "doc").distinct().groupBy("mark", "needed").agg(F.count("*").alias("documents"))
                    .where("documents >= needed").select("mark"))
-    return marks.join(written(boilerplate, "template-marks"), "mark", "left_semi").select("doc", "line")
+    first = (places.where("owner IS NOT NULL").groupBy("exact").agg(F.min(F.struct("owner", "doc", "line")).alias("first"))
+             .select("first.doc", "first.line"))
+    return marks.join(written(boilerplate, "template-marks"), "mark", "left_semi").select("doc", "line").join(first, ["doc", "line"], "left_anti")
 
 
 def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEPTH, min_documents: int = MIN_DOCUMENTS,
@@ -89,8 +92,8 @@ def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEP
     """Remove recurring lines from ``text`` and add ``dropped_lines``, their number.
 
     A line goes from every document that holds it. Passages of more than
-    ``LONG_LINE`` words go from ``min_documents_long`` documents on, so copied
-    documents lose theirs in every copy: remove near-duplicates first to keep one.
+    ``LONG_LINE`` words go from ``min_documents_long`` documents on, but stay in
+    the one with the smallest key (null first), so that no passage is lost.
 
     Other lines, blank ones included, stay as they are and in order. Null and
     empty texts stay null and empty. A document is known by its key and text,
@@ -99,10 +102,13 @@ def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEP
     """
     df = df.drop("dropped_lines")
     doc = F.xxhash64(F.col(key), F.col(text))
-    lines = lines_of(df.select(doc.alias("doc"), text), text, depth, min_documents, min_documents_long)
+    lines = lines_of(df.select(doc.alias("doc"), F.col(key), text), key, text, depth, min_documents, min_documents_long)
     dropped = (recurring_lines(lines, min_constant).groupBy("doc")
                .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("doc", "_doc"))
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
+    lines = F.split(text, "\n")
+    # The places left over, found by hashing: a document may have many lines.
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines")
+    kept = F.transform(places, lambda i: F.get(lines, i))
     # The lists grow with the corpus, so they are merged in by a shuffle at every size.
     return (df.join(dropped.hint("merge"), doc == F.col("_doc"), "left")
             .withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
