@@ -105,12 +105,12 @@ def drop_recurring_lines(df: DataFrame, *, key: str, text: str, depth: int = DEP
     lines = lines_of(df.select(doc.alias("doc"), F.col(key), text), key, text, depth, min_documents, min_documents_long)
     dropped = (recurring_lines(lines, min_constant).groupBy("doc")
                .agg(F.collect_set("line").alias("_lines")).withColumnRenamed("doc", "_doc"))
-    lines = F.split(text, "\n")
-    # The places left over, found by hashing: a document may have many lines.
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines")
-    kept = F.transform(places, lambda i: F.get(lines, i))
-    # The lists grow with the corpus, so they are merged in by a shuffle at every size.
+    # The places left over are found by hashing: a document may have many lines.
+    places = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), "_lines")
+    kept = F.transform(places, lambda i: F.get("_split", i))
+    # The lists grow with the corpus, so they are merged in by a shuffle at every size. Texts are split once, in a column of their own.
     return (df.join(dropped.hint("merge"), doc == F.col("_doc"), "left")
+            .withColumn("_split", F.when(F.col("_lines").isNotNull(), F.split(text, "\n")))
             .withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
             .withColumn("dropped_lines", F.coalesce(F.size("_lines"), F.lit(0)))
             .select(*df.columns, "dropped_lines"))
