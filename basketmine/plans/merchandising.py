@@ -169,3 +169,22 @@ def significant_pairs(spark: SparkSession, folder: str, error_rate: float = 0.05
     limit = math.log10(error_rate) - math.log10(max(k * (k - 1) / 2, 1))
     return often.withColumn("log10_p", chance).where(F.col("log10_p") <= limit).select(
         "item_a", "item_b", "support_a", "support_b", "support_ab", "log10_p")
+
+
+def unusual_receipts(spark: SparkSession, folder: str, fraction: float = FRACTION) -> DataFrame:
+    """Every receipt with the number of frequent product sets it holds and a score from them; the lowest are the most unusual.
+
+    A set counts by the share of receipts that hold it. Receipts with the same
+    frequent products are scored once.
+    """
+    receipts = written(receipt_baskets(scans(spark, folder)).select("txn_id", "items"), "receipt-items")
+    result = mine(receipts, min_support=fraction, min_length=1)
+    sets = written(result.itemsets.select(F.col("items").alias("item_set"), "support"), "frequent-sets")
+    n, n_sets = float(result.thresholds.first()["n_transactions"]), float(max(sets.count(), 1))
+    frequent = receipts.select("txn_id", F.explode("items").alias("item")).join(result.items.select("item"), "item", "left_semi")
+    usual = written(frequent.groupBy("txn_id").agg(F.array_sort(F.collect_list("item")).alias("items")), "frequent-parts")
+    # Mined sets start with their rarest item.
+    scores = held_sets(usual.select("items").distinct(), sets, F.element_at("item_set", 1)).groupBy("items").agg(
+        F.count("*").alias("n_patterns"), (F.sum("support") / n / n_sets).alias("score"))
+    return receipts.select("txn_id").join(usual.join(scores, "items").drop("items"), "txn_id", "left").select(
+        "txn_id", F.coalesce("n_patterns", F.lit(0)).alias("n_patterns"), F.coalesce("score", F.lit(0.0)).alias("score"))

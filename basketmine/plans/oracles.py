@@ -621,6 +621,15 @@ FROM ({levelwise_sql(_CELLS, "SELECT DISTINCT k, tid, item_id AS item FROM (" +
                      fraction=0.01, floor_count=10)}) p JOIN thr ON p.k IS NOT DISTINCT FROM thr.k
 """
 
+UNUSUAL_RECEIPTS_SQL = f"""
+WITH p AS ({levelwise_sql(RECEIPT_TX, RECEIPT_ITEMS, fraction=0.01, min_len=1)}),
+held AS (SELECT items, support, tid FROM (SELECT items, support, unnest(items) AS item FROM p) JOIN ({RECEIPT_ITEMS}) USING (item)
+         GROUP BY items, support, tid HAVING count(*) = len(items)),
+size AS (SELECT (SELECT count(*) FROM ({RECEIPT_TX})) AS n, (SELECT count(*) FROM p) AS f)
+SELECT t.tid AS txn_id, count(items) AS n_patterns, coalesce(sum(support::DOUBLE / n) / any_value(f), 0) AS score
+FROM ({RECEIPT_TX}) t LEFT JOIN held USING (tid), size GROUP BY t.tid
+"""
+
 LAST_CLICK_BEFORE_SALE_SQL = """
 WITH s AS (SELECT DISTINCT txn_id, line_no, item_id, scanned_at FROM receipt_items WHERE qty > 0 AND item_id IS NOT NULL),
 c AS (SELECT DISTINCT event_id, ts, query, clicked_item_id FROM search_events WHERE clicked_item_id IS NOT NULL),
@@ -714,6 +723,7 @@ ORACLE_SQL = {
     "high_revenue_itemsets": HIGH_REVENUE_ITEMSETS_SQL,
     "multilevel_itemsets": MULTILEVEL_ITEMSETS_SQL,
     "pattern_cube": PATTERN_CUBE_SQL,
+    "unusual_receipts": UNUSUAL_RECEIPTS_SQL,
     "last_click_before_sale": LAST_CLICK_BEFORE_SALE_SQL,
     "dedupe_basket_items": DEDUPE_BASKET_ITEMS_SQL,
     "format_patterns": FORMAT_PATTERNS_SQL,
