@@ -6,14 +6,17 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from basketmine.functions.patterns import pattern_string
 from basketmine.functions.significance import log10_chance
+from basketmine.operators.bitmaps import basket_bitmaps, bitmap_supports
 from basketmine.operators.cube import mine_cube
 from basketmine.operators.groups import connect
 from basketmine.operators.mining import mine
 from basketmine.operators.patterns import association_rules, held_sets
 from basketmine.operators.sequences import frequent_sequences
+from basketmine.operators.summary import covering_sets
 from basketmine.operators.utility import high_utility_itemsets
 from basketmine.plans.receipts import FRACTION, pair_supports, receipt_baskets, scans, sold_item
 from basketmine.session import written
@@ -188,3 +191,32 @@ def unusual_receipts(spark: SparkSession, folder: str, fraction: float = FRACTIO
         F.count("*").alias("n_patterns"), (F.sum("support") / n / n_sets).alias("score"))
     return receipts.select("txn_id").join(usual.join(scores, "items").drop("items"), "txn_id", "left").select(
         "txn_id", F.coalesce("n_patterns", F.lit(0)).alias("n_patterns"), F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def basket_summary_patterns(spark: SparkSession, folder: str, fraction: float = FRACTION) -> DataFrame:
+    """All receipts summed up by the few frequent product sets that shorten their description most.
+
+    ``total_length`` is the number of items needed to write down every receipt
+    after each step, sets taken so far counting as one item.
+    """
+    receipts = written(receipt_baskets(scans(spark, folder)).select("items"), "receipt-items")
+    length = receipts.agg(F.sum(F.size("items"))).first()[0] or 0
+    steps = covering_sets(receipts, mine(receipts, min_support=fraction).itemsets)
+    # At a fixed fraction the number of frequent sets does not grow with the receipts, so one window can number them.
+    order = Window.orderBy(F.desc("saved"), "pattern")
+    return steps.select(F.row_number().over(order).alias("step"), "pattern", "used",
+                        (F.lit(length) - F.sum("saved").over(order)).cast("bigint").alias("total_length"))
+
+
+def pattern_support_from_bitmaps(spark: SparkSession, folder: str, fraction: float = FRACTION,
+                                 out_path: str | None = None) -> DataFrame:
+    """On how many receipts of each month every frequent product set is, months where it is rare included.
+
+    The bitmaps stay at ``out_path``, where ``bitmap_supports`` can look up
+    any other sets of frequent products without the scans.
+    """
+    receipts = written(receipt_baskets(scans(spark, folder)).select("month", "items"), "monthly-receipts")
+    found = mine(receipts, min_support=fraction)
+    index = basket_bitmaps(receipts, found.items, ["month"], out_path)
+    supports = bitmap_supports(index, found.itemsets.select(F.col("items").alias("item_set")), ["month"])
+    return supports.select("month", pattern_string("item_set").alias("pattern"), "support")
