@@ -4,6 +4,10 @@ Stages run in order. Each takes ``(spark, docs, folder)`` and returns a
 DataFrame, which ``run`` writes to shared storage and rereads for the next one,
 so a stop costs one stage at most. All stages but the last return the columns
 of ``documents``.
+
+Rows with a null or repeated doc_id are documents like any other. Null and
+blank texts have no language and go in the first stage. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -26,17 +30,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own in every row, since doc_id may be null or repeated.
+
+    The numbers are written with the rows, or a row read again after a lost executor could get another one.
+    """
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, key="doc_id", text="text", shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: the smallest doc_id, null last, and one of several rows with that doc_id."""
+    rows = with_row(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(order.alias("_order"), "text"), key="_order", text="text", shingle_words=3, max_bits=3)
+    copies = groups.where("_order._row <> component_id._row").select("_order._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(written(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row(docs)
+    leaks = decontamination.find_leaks(rows, read_table(spark, folder, "benchmark"), key="_row")
+    return rows.join(written(leaks.select("_row").distinct(), "leaks"), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
