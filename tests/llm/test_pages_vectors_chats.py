@@ -122,3 +122,20 @@ def test_pipeline_keeps_clean_documents_and_columns(spark):
         docs = kept
     result = corpus_pipeline.run(spark, folder)
     assert set(result.select("doc_id").distinct().toPandas().doc_id) <= set(docs.toPandas().doc_id)
+
+
+def test_stages_treat_unnamed_and_repeated_documents_like_any_other(spark, tmp_path):
+    import corpus_pipeline
+
+    passage = " ".join(f"word{i}" for i in range(60))
+    clean = lambda k: " ".join(f"term{k * 1000 + i}" for i in range(60))
+    rows = [(None, clean(1)), (None, clean(1)), (None, clean(2)), (7, clean(2)), (7, clean(2)), (9, clean(3)), (9, clean(4)),
+            (None, passage), (7, passage + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    listed = lambda df: sorted(((r.doc_id or 0, r.text) for r in df.collect()))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.where("text not like 'word%'"), str(tmp_path))
+    assert listed(kept) == sorted([(0, clean(1)), (7, clean(2)), (9, clean(3)), (9, clean(4))])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert listed(kept) == sorted((i or 0, t) for i, t in rows[:7]) and kept.columns == docs.columns
+    assert all(stage(spark, docs.limit(0), str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES)
