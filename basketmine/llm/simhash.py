@@ -8,8 +8,11 @@ split over two halves of the fingerprint leave at most ``max_bits // 2``
 differing bits in one half, so one vantage-point tree per half routes
 fingerprints by their Hamming distance to vantage fingerprints. By the
 triangle inequality only fingerprints within that small radius of a boundary
-belong to the shards on both sides. Inside a shard the same splitting goes on
-over all 64 bits until the pieces are small enough to compare directly.
+belong to the shards on both sides. A tree is fitted on a sample of bounded
+size, so its shards grow with the input; each shard that is still too large gets a
+tree of its own, level by level. Inside a shard of the right size the same
+splitting goes on over all 64 bits until the pieces are small enough to compare
+directly.
 
 Exact copies share one fingerprint, which is searched once. A shard emits links
 that span each group it sees, never all pairs of a group.
@@ -34,8 +37,12 @@ SEED = 42
 HALVES = (np.uint64(0xFFFFFFFF00000000), np.uint64(0x00000000FFFFFFFF))
 #: Fingerprints a shard should hold.
 SHARD_SIZE = 2000
-#: The routing trees are fitted on this many distinct fingerprints at most; all fingerprints are routed.
+#: A routing tree is fitted on about this many distinct fingerprints at most; all fingerprints are routed.
 SAMPLE_SIZE = 20_000
+#: Fewer sampled fingerprints than this can't tell how to split a shard.
+FEWEST_SAMPLED = 16
+#: Fingerprints of an oversized shard that one task routes on.
+ROUTED_AT_ONCE = 1_000_000
 #: Pieces up to this size are compared directly.
 DIRECT = 512
 #: A split whose two sides together hold more than this share of the whole separates too little to go on.
@@ -86,7 +93,7 @@ class Split:
 
 @dataclass
 class Leaf:
-    """A shard. ``parts`` above 1 says that it is dense and is searched in pairs of parts."""
+    """A shard. ``parts`` above 1 says that it is dense and is searched in pairs of parts; 0 that it needs a tree of its own."""
     number: int
     parts: int
 
@@ -104,15 +111,18 @@ def halving(points: np.ndarray, mask: np.uint64, radius: int) -> tuple[np.uint64
     return best and best[1:]
 
 
-def grow_tree(sample: np.ndarray, mask: np.uint64, radius: int, each: float, numbers: Iterator[int]) -> Split | Leaf:
-    """A routing tree over ``sample``, each point of which stands for ``each`` fingerprints."""
+def grow_tree(sample: np.ndarray, mask: np.uint64, radius: int, each: float, numbers: Iterator[int], size: int = SHARD_SIZE) -> Split | Leaf:
+    """A routing tree over ``sample``, each point of which stands for ``each`` fingerprints, down to shards of ``size``."""
     expected = len(sample) * each
-    if expected > SHARD_SIZE and len(sample) >= 16 and (found := halving(sample, mask, radius)):
-        vantage, cut = found
-        d = np.bitwise_count((sample ^ vantage) & mask)
-        return Split(vantage, cut, grow_tree(sample[d <= cut + radius], mask, radius, each, numbers),
-                     grow_tree(sample[d > cut], mask, radius, each, numbers))
-    return Leaf(next(numbers), max(1, round(expected / (2 * SHARD_SIZE))))
+    if expected > size:
+        if len(sample) < FEWEST_SAMPLED and each > 1:
+            return Leaf(next(numbers), 0)
+        if found := halving(sample, mask, radius):
+            vantage, cut = found
+            d = np.bitwise_count((sample ^ vantage) & mask)
+            return Split(vantage, cut, grow_tree(sample[d <= cut + radius], mask, radius, each, numbers, size),
+                         grow_tree(sample[d > cut], mask, radius, each, numbers, size))
+    return Leaf(next(numbers), max(1, round(expected / (2 * size))))
 
 
 def route(node: Split | Leaf, points: np.ndarray, mask: np.uint64, radius: int) -> Iterator[tuple[Leaf, np.ndarray]]:
@@ -155,32 +165,85 @@ def links(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndar
     yield points[linked], points[label[linked]]
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def needs_trees(node: Split | Leaf) -> bool:
+    """Whether some shard of a tree needs a tree of its own."""
+    return node.parts == 0 if isinstance(node, Leaf) else needs_trees(node.near) or needs_trees(node.far)
+
+
+def to_shards(points: np.ndarray, tree: Split | Leaf, half: int, radius: int, above: str) -> pd.DataFrame:
+    """Rows (half, shard, i, j, fp) that send ``points`` to their shards below the shard ``above``; i is -1 if a shard needs a tree."""
+    names, ones, others, prints = [above], [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for leaf, found in route(tree, points, HALVES[half], radius):
+        own = (found % np.uint64(1_000_003) % np.uint64(max(1, leaf.parts))).astype(np.int32)
+        for other in range(leaf.parts) or [-1]:
+            names.append(f"{above}.{leaf.number}")
+            ones.append(np.minimum(own, np.int32(other)))
+            others.append(np.maximum(own, np.int32(other)))
+            prints.append(found.view(np.int64))
+    return pd.DataFrame({"half": half, "shard": np.repeat(np.array(names, object), list(map(len, prints))),
+                         "i": np.concatenate(ones), "j": np.concatenate(others), "fp": np.concatenate(prints)})
+
+
+ROUTED = "half int, shard string, i int, j int, fp bigint"
+
+
+def split_further(large: DataFrame, radius: int, shard_size: int, sample_size: int, at_once: int) -> DataFrame:
+    """Route the fingerprints of shards that need a tree of their own.
+
+    Every task that routes a part of a shard fits the same tree on the same
+    sample of it, so neither a shard nor all trees have to fit into one place.
+    """
+    sizes = large.groupBy("half", "shard").agg(F.count("*").alias("total"))
+    known = large.select("half", "shard", "fp").join(sizes, ["half", "shard"])
+    parts = F.ceil(F.col("total") / at_once)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "shard", "fp"), 11) / F.lit(float(1 << 53))
+    # Under names of its own, since both sides come from one table.
+    sampled = known.where(place * F.col("total") < sample_size).select(
+        F.col("half").alias("of_half"), F.col("shard").alias("of_shard"), F.col("fp").alias("sampled"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("of_part"))
+
+    def route_part(part: pd.DataFrame, sample: pd.DataFrame) -> pd.DataFrame:
+        if part.empty:  # This part of the shard has no rows, only its copy of the sample.
+            return pd.DataFrame(columns=["half", "shard", "i", "j", "fp"])
+        half, shard, total = int(part["half"].iloc[0]), part["shard"].iloc[0], int(part["total"].iloc[0])
+        points = np.sort(sample["sampled"].to_numpy(np.int64)).view(np.uint64)
+        tree = grow_tree(points, HALVES[half], radius, total / max(1, len(points)), iter(range(1 << 30)), shard_size)
+        return to_shards(part["fp"].to_numpy(np.int64).view(np.uint64), tree, half, radius, shard)
+
+    dealt = known.withColumn("part", F.pmod(F.xxhash64("fp"), parts))
+    return dealt.groupBy("half", "shard", "part").cogroup(
+        sampled.groupBy("of_half", "of_shard", "of_part")).applyInPandas(route_part, ROUTED)
+
+
+def near_links(prints: DataFrame, max_bits: int, *, shard_size: int = SHARD_SIZE, sample_size: int = SAMPLE_SIZE,
+               at_once: int = ROUTED_AT_ONCE) -> DataFrame:
     """Links (a, b) between distinct fingerprints that span all groups; ``prints`` has one column ``fp`` without repeats."""
     spark = prints.sparkSession
     total = prints.count()
-    sample = np.array([r.fp for r in prints.orderBy(F.xxhash64("fp")).limit(SAMPLE_SIZE).collect()], np.int64).view(np.uint64)
-    numbers, radius = iter(range(1 << 30)), max_bits // 2
-    trees = spark.sparkContext.broadcast(
-        [grow_tree(sample, mask, radius, total / max(1, len(sample)), numbers) for mask in HALVES])
+    sample = np.array([r.fp for r in prints.orderBy(F.xxhash64("fp")).limit(sample_size).collect()], np.int64).view(np.uint64)
+    radius = max_bits // 2
+    grown = [grow_tree(sample, mask, radius, total / max(1, len(sample)), iter(range(1 << 30)), shard_size) for mask in HALVES]
+    trees = spark.sparkContext.broadcast(grown)
 
-    def to_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             points = batch["fp"].to_numpy(np.int64).view(np.uint64)
-            for mask, tree in zip(HALVES, trees.value):
-                for leaf, found in route(tree, points, mask, radius):
-                    own = (found % np.uint64(1_000_003) % np.uint64(leaf.parts)).astype(np.int32)
-                    for other in range(leaf.parts):
-                        yield pd.DataFrame({"shard": leaf.number, "i": np.minimum(own, other),
-                                            "j": np.maximum(own, other), "fp": found.view(np.int64)})
+            for half, tree in enumerate(trees.value):
+                yield to_shards(points, tree, half, radius, "")
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         points = np.unique(shard["fp"].to_numpy(np.int64)).view(np.uint64)
         found = [np.concatenate(x).view(np.int64) for x in zip(*links(points, max_bits))]
         return pd.DataFrame({"a": found[0], "b": found[1]})
 
-    return (prints.mapInPandas(to_shards, "shard int, i int, j int, fp bigint")
-            .groupBy("shard", "i", "j").applyInPandas(search, "a bigint, b bigint"))
+    routed = ready = prints.mapInPandas(first_level, ROUTED)
+    if any(map(needs_trees, grown)):
+        routed = written(routed, "routed-fingerprints")
+        ready = routed.where("i >= 0")
+        while not (large := routed.where("i < 0")).isEmpty():
+            routed = written(split_further(large, radius, shard_size, sample_size, at_once), "routed-fingerprints")
+            ready = ready.union(routed.where("i >= 0"))
+    return ready.groupBy("half", "shard", "i", "j").applyInPandas(search, "a bigint, b bigint")
 
 
 def near_duplicates(df: DataFrame, *, key: str, text: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
