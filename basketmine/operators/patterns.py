@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.patterns import pattern_string
+from basketmine.session import written
+
+#: Up to so many item sets go to every executor when they are matched with baskets.
+BROADCAST_SETS = 100_000
 
 
 def filter_length(itemsets: DataFrame, min_length: int = 2, items: str = "items") -> DataFrame:
@@ -38,9 +42,13 @@ def held_sets(baskets: DataFrame, sets: DataFrame, anchor: Column) -> DataFrame:
 
     A basket meets only the sets whose ``anchor`` item it has. With the rarest
     item of each set as anchor, few of those fail the check that follows.
+
+    The join's kind follows from the number of sets. Left to file sizes, Spark
+    may broadcast the baskets, which are many times larger in memory.
     """
+    sets = written(sets.withColumn("_anchor", anchor), "anchored-sets")
     located = baskets.withColumn("_anchor", F.explode("items"))
-    return located.join(sets.withColumn("_anchor", anchor), "_anchor").where(
+    return located.join(sets.hint("broadcast" if sets.count() <= BROADCAST_SETS else "merge"), "_anchor").where(
         F.size(F.array_except("item_set", "items")) == 0).drop("_anchor")
 
 

@@ -9,11 +9,12 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketmine.functions.patterns import min_count_value, pattern_string
 from basketmine.operators import patterns as P
 from basketmine.operators.mining import TableStore, mine
-from basketmine.session import fresh_path
+from basketmine.session import fresh_path, written
 
 EXAMPLE = ["f c a d g i m p", "a b c f l m o", "b f h j o", "b c k s p", "a f c e l p m n"]
 
@@ -149,3 +150,12 @@ def test_maximal_and_closed_sets(spark):
     assert maximal == ["a c f m", "c p"]
     closed = sorted(" ".join(sorted(r["items"])) for r in P.closed_itemsets(result).collect())
     assert closed == ["a c f m", "b", "c", "c p", "f"]
+
+
+def test_baskets_are_never_broadcast_to_the_sets_they_hold(spark):
+    baskets = written(spark.createDataFrame([(1, [1, 2, 3]), (2, [2, 3]), (3, [3])], "basket bigint, items array<bigint>"), "baskets")
+    # By its estimated size, this plan is far larger than the baskets' files.
+    sets = spark.range(10_000_000).where("id < 2").groupBy(F.array(F.col("id") + 1, F.lit(3)).alias("item_set")).count()
+    held = P.held_sets(baskets, sets, F.element_at("item_set", 1))
+    assert "BuildLeft" not in held._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.basket, r.item_set) for r in held.collect()) == [(1, [1, 3]), (1, [2, 3]), (2, [2, 3])]
