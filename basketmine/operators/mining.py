@@ -25,10 +25,12 @@ How a run proceeds
    aggregation, so a hot itemset never gathers its rows in one task. Rows whose
    itemset is frequent survive through a semi-join; the frequent side is
    broadcast only when its counted size allows it. Every round is written as a
-   table, which cuts the lineage and lets a stopped run resume.
+   table, which cuts the lineage and lets a stopped run resume. Equal rows are
+   merged into one that carries their number ``n``: with few frequent items
+   most baskets look alike, so later rounds grow with the different tails.
 
 Identical itemsets come from one prefix only (items are added in code order),
-so a count of candidate rows is the exact support.
+so the sum of ``n`` over the candidate rows is the exact support.
 """
 
 from __future__ import annotations
@@ -137,9 +139,10 @@ def _validate(min_support, min_count, min_length, max_length):
 def _extend(rows: DataFrame, keyed: bool) -> DataFrame:
     """One candidate per tail element: the itemset plus that element, and the rest of the tail."""
     kc = ["_k"] if keyed else []
-    exploded = rows.select(*kc, "codes", "tail", F.posexplode("tail").alias("p", "x"))
+    exploded = rows.select(*kc, "n", "codes", "tail", F.posexplode("tail").alias("p", "x"))
     return exploded.select(
         *kc,
+        "n",
         F.concat("codes", F.array("x")).alias("codes"),
         F.slice("tail", F.col("p") + 2, F.size("tail") - F.col("p") - 1).alias("tail"),
     )
@@ -297,7 +300,7 @@ def mine(
 
 
 def _encode(clean, coded, keyed, store):
-    """Baskets as sorted arrays of the codes of their frequent items (two or more)."""
+    """Baskets as sorted arrays of the codes of their frequent items (two or more), equal ones counted in ``n``."""
     kc = ["_k"] if keyed else []
     side = coded.select(*kc, "item", "code")
     exploded = clean.select(
@@ -308,9 +311,10 @@ def _encode(clean, coded, keyed, store):
         .groupBy(*kc, "_bid")
         .agg(F.array_sort(F.collect_list("code")).alias("_e"))
         .where(F.size("_e") >= 2)
-        .drop("_bid")
+        .groupBy(*kc, "_e")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return store.persist(encoded, "encoded")
+    return store.persist(encoded, "merged_baskets")
 
 
 def _decode(found: DataFrame, coded: DataFrame, keyed: bool) -> DataFrame:
@@ -348,10 +352,11 @@ def _rounds(clean, coded, keyed, keep_frequent, max_length, store, barred=None):
     kc = ["_k"] if keyed else []
 
     def level1() -> DataFrame:
-        encoded = store.load("encoded") or _encode(clean, coded, keyed, store)
-        singles = encoded.select(*kc, "_e", F.posexplode("_e").alias("p", "x")).where(
+        encoded = store.load("merged_baskets") or _encode(clean, coded, keyed, store)
+        singles = encoded.select(*kc, "n", "_e", F.posexplode("_e").alias("p", "x")).where(
             F.col("x") < NO_START).select(
             *kc,
+            "n",
             F.array("x").alias("codes"),
             F.slice("_e", F.col("p") + 2, F.size("_e") - F.col("p") - 1).alias("tail"),
         )
@@ -362,9 +367,8 @@ def _rounds(clean, coded, keyed, keep_frequent, max_length, store, barred=None):
 
     def survivors(cand: DataFrame, freq: DataFrame, length: int) -> DataFrame:
         side = freq.select(*kc, "codes")
-        return store.persist(
-            cand.where(F.size("tail") > 0).join(side, [*kc, "codes"], "left_semi"), f"rows_{length}"
-        )
+        kept = cand.where(F.size("tail") > 0).join(side, [*kc, "codes"], "left_semi")
+        return store.persist(kept.groupBy(*kc, "codes", "tail").agg(F.sum("n").alias("n")), f"merged_rows_{length}")
 
     def more_possible(n_freq: int, length: int) -> bool:
         # A frequent set one item longer needs length + 1 frequent subsets of this length.
@@ -381,7 +385,7 @@ def _rounds(clean, coded, keyed, keep_frequent, max_length, store, barred=None):
         if n_freq == 0:
             return results
         results.append(freq)
-        nxt = store.load(f"rows_{length}")
+        nxt = store.load(f"merged_rows_{length}")
         if nxt is None:
             if not more_possible(n_freq, length):
                 return results
@@ -393,7 +397,7 @@ def _rounds(clean, coded, keyed, keep_frequent, max_length, store, barred=None):
 
     while max_length is None or length < max_length:
         cand = extend(rows)
-        counted = cand.groupBy(*kc, "codes").agg(F.count(F.lit(1)).alias("support"))
+        counted = cand.groupBy(*kc, "codes").agg(F.sum("n").alias("support"))
         freq = store.persist(
             keep_frequent(counted).select(*kc, "codes", "support",
                                           F.lit(length + 1).alias("length")),

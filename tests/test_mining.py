@@ -159,3 +159,11 @@ def test_baskets_are_never_broadcast_to_the_sets_they_hold(spark):
     held = P.held_sets(baskets, sets, F.element_at("item_set", 1))
     assert "BuildLeft" not in held._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.basket, r.item_set) for r in held.collect()) == [(1, [1, 3]), (1, [2, 3]), (2, [2, 3])]
+
+
+def test_equal_baskets_are_extended_once(spark):
+    store = TableStore(spark, resumable=True)
+    got = patterns(mine(baskets_of(spark, ["a b c d"] * 40 + ["a b c"] * 2), min_count=2, store=store))
+    assert got == brute([x.split() for x in ["a b c d"] * 40 + ["a b c"] * 2], 2)
+    name = next(n for n in store.finished() if n.endswith("rows_2"))
+    assert store.load(name).count() <= 8
