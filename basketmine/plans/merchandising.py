@@ -18,7 +18,7 @@ from basketmine.operators.patterns import association_rules, held_sets
 from basketmine.operators.sequences import frequent_sequences
 from basketmine.operators.summary import covering_sets
 from basketmine.operators.utility import high_utility_itemsets
-from basketmine.plans.receipts import FRACTION, pair_supports, receipt_baskets, scans, sold_item
+from basketmine.plans.receipts import FRACTION, pair_supports, receipt_baskets, scans, scans_by_receipt, sold_item
 from basketmine.session import written
 from basketmine.sources.tables import read_table
 
@@ -112,8 +112,8 @@ def high_revenue_itemsets(spark: SparkSession, folder: str, share: float = 0.002
     amount = F.col("qty") * F.col("unit_price")
     usable = (F.col("unit_price") >= 0) & (F.col("unit_price") < float("inf"))
     # Dealt by receipt once, the rows stay where they are for all three groupings.
-    lines = scans(spark, folder).where(sold_item().isNotNull()).select(
-        "txn_id", "line_no", "item_id", F.when(usable, amount).otherwise(0.0).alias("amount")).repartition("txn_id")
+    lines = scans_by_receipt(scans(spark, folder).where(sold_item().isNotNull()).select(
+        "txn_id", "line_no", "item_id", F.when(usable, amount).otherwise(0.0).alias("amount")))
     earned = lines.dropDuplicates(["txn_id", "line_no"]).groupBy("txn_id", "item_id").agg(F.sum("amount").alias("earned"))
     receipts = written(earned.groupBy("txn_id").agg(
         F.collect_list(F.struct(F.col("item_id").alias("item"), "earned")).alias("sold")), "receipt-revenue")

@@ -31,6 +31,21 @@ def scans(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "receipt_items")
 
 
+#: Scan rows that one task holds at a time when whole receipts are needed.
+ROWS_PER_TASK = 500_000
+
+
+def scans_by_receipt(rows: DataFrame) -> DataFrame:
+    """The scan rows dealt out by receipt, in more parts the more rows there are.
+
+    Grouping by receipt then needs no shuffle, and a task's memory does not
+    grow with the table. Few rows of a file share a receipt line, so grouping
+    them where they are read would fill memory and save nothing.
+    """
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+    return rows.repartition(parts, "txn_id")
+
+
 def sold_item() -> Column:
     """The item a scan row adds to its basket: its id when ``qty > 0``, else null."""
     return F.when(F.col("qty") > 0, F.col("item_id"))
