@@ -15,7 +15,7 @@ from basketmine.functions.patterns import min_count_value, pattern_string
 from basketmine.functions.tokens import split_tokens
 from basketmine.operators.mining import mine
 from basketmine.operators.sketches import cms_estimate, cms_width, count_min_sketch
-from basketmine.plans.receipts import receipt_baskets, scans, sold_item
+from basketmine.plans.receipts import receipt_baskets, scans, scans_by_receipt, sold_item
 from basketmine.plans.text_lines import lines_table
 from basketmine.session import written
 
@@ -54,8 +54,9 @@ def approx_basket_size_quantiles(spark: SparkSession, folder: str, accuracy: int
     ``percentile_approx`` keeps a mergeable summary per store, so a busy store
     is summarised in parallel; its rank error is at most ``1 / accuracy``.
     """
-    sizes = scans(spark, folder).groupBy("txn_id").agg(
-        F.min("store_id").alias("store_id"), F.countDistinct(sold_item()).alias("size")
+    rows = scans(spark, folder).select("txn_id", "store_id", sold_item().alias("item_id"))
+    sizes = scans_by_receipt(rows).groupBy("txn_id").agg(
+        F.min("store_id").alias("store_id"), F.countDistinct("item_id").alias("size")
     )
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return sizes.groupBy("store_id").agg(q.alias("q")).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from basketmine.plans import merchandising, receipts
+from basketmine.plans import merchandising, receipts, sketches
 from basketmine.session import fresh_path, written
 
 
@@ -23,6 +23,13 @@ def folder(spark, monkeypatch):
     return path
 
 
+def test_basket_sizes_are_counted_after_dealing_out_receipts(spark, folder):
+    found = sketches.approx_basket_size_quantiles(spark, folder)
+    assert [tuple(r) for r in found.collect()] == [(1001, 5, 5, 5)]
+    dealt, read = found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "Aggregate" in dealt and "Aggregate" not in read
+
+
 def test_revenue_by_receipt_is_summed_in_tasks_of_bounded_size(spark, folder, monkeypatch):
     tables = {}
     monkeypatch.setattr(merchandising, "written", lambda df, label: tables.setdefault(label, written(df, label)))
