@@ -90,7 +90,7 @@ def build_basket_table(spark: SparkSession, folder: str, out_path: str | None =
 def deduplicate_receipt_scans(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write one row per scan (``txn_id``, ``line_no``): re-sent copies removed, nothing else."""
     path = out_path or fresh_path(spark, "scans")
-    scans(spark, folder).dropDuplicates(["txn_id", "line_no"]).write.mode("errorifexists").parquet(path)
+    scans_by_receipt(scans(spark, folder)).dropDuplicates(["txn_id", "line_no"]).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

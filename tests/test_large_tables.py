@@ -23,6 +23,12 @@ def folder(spark, monkeypatch):
     return path
 
 
+def test_copies_are_removed_in_tasks_of_bounded_size(spark, folder):
+    found = receipts.deduplicate_receipt_scans(spark, folder)
+    assert found.count() == found.select("txn_id", "line_no").distinct().count() == 1000
+    assert len(found.inputFiles()) > 16
+
+
 def test_basket_sizes_are_counted_after_dealing_out_receipts(spark, folder):
     found = sketches.approx_basket_size_quantiles(spark, folder)
     assert [tuple(r) for r in found.collect()] == [(1001, 5, 5, 5)]
