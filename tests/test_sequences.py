@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from itertools import combinations, product
 
+from basketmine.operators import sequences
 from basketmine.operators.sequences import frequent_sequences
+from basketmine.session import written
 
 
 def test_sequences_match_every_possible_one(spark):
@@ -27,3 +29,12 @@ def test_sequences_match_every_possible_one(spark):
 
 def test_no_visits_give_no_sequences(spark):
     assert frequent_sequences(spark.createDataFrame([], "customer string, at int, items array<int>"), 0.1).count() == 0
+
+
+def test_customers_rows_carry_numbers_instead_of_whole_sequences(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(sequences, "written", lambda df, label: tables.setdefault(label, []).append(written(df, label)) or tables[label][-1])
+    visits = [(who, at, [1]) for who in "ab" for at in ("2026-01-05", "2026-01-06", "2026-01-07")]
+    found = frequent_sequences(spark.createDataFrame(visits, "customer string, at string, items array<int>"), 1.0).collect()
+    assert {(tuple(r.steps), r.support) for r in found} == {(("1", "1"), 2), (("1", "1", "1"), 2)}
+    assert {tuple(ends.dtypes) for ends in tables["ends"]} == {(("customer", "string"), ("sequence", "bigint"), ("end", "int"))}
