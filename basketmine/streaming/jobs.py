@@ -4,8 +4,8 @@ Scans and search events are stored once per identity (``(txn_id, line_no)``
 for scans, ``event_id`` for search events) by Spark's own streaming
 deduplication and file sink, whose checkpoint covers the files read, the keys
 seen and the rows written. A restarted stream therefore neither loses nor
-double-counts a row. For many keys, set the session's
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+double-counts a row. The keys seen are kept in RocksDB, on the executors' disks,
+in more parts the more rows there are when the stream first starts.
 
 Results are plain Spark queries over the stored rows, so they are exact
 whenever they are read, and equal the batch answer once the stream has
@@ -15,6 +15,8 @@ caught up.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql import Window
 from basketmine.functions.patterns import pattern_string
 from basketmine.operators.mining import mine
 from basketmine.plans.maintenance import BasketTable, BatchLog, receipt_partials
-from basketmine.plans.receipts import sold_item
+from basketmine.plans.receipts import scans_by_receipt, sold_item
 from basketmine.plans.search import related_queries_of
 from basketmine.plans.text_lines import line_baskets
 from basketmine.session import fresh_path
@@ -31,6 +33,9 @@ from basketmine.sources.tables import read_table, table_path
 
 SCAN_KEY = ["txn_id", "line_no"]
 
+#: So many keys one task of a stream should remember.
+KEYS_PER_TASK = 2_000_000
+
 
 def delay_micros():
     """Arrival delay of a scan in microseconds, independent of the session time zone."""
@@ -46,15 +51,39 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(table_path(folder, name).removesuffix("t") + "[t]")
 
 
-def distinct_rows(stream: DataFrame, key: list[str], state_dir: str) -> DataFrame:
+@contextmanager
+def many_keys(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Streams started inside remember up to ``n_rows`` keys in tasks of bounded size, and on disk instead of in memory.
+
+    A stream keeps the settings of its first start in its checkpoint. If it
+    grows far beyond that, fewer files per batch keep its tasks short.
+    """
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // KEYS_PER_TASK + 1)
+    state = "spark.sql.streaming.stateStore"
+    settings = {"spark.sql.shuffle.partitions": str(parts),
+                f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                f"{state}.rocksdb.boundedMemoryUsage": "true", f"{state}.rocksdb.trackTotalNumberOfRows": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def distinct_rows(stream: DataFrame, key: list[str], state_dir: str, n_rows: int) -> DataFrame:
     """Store the stream's rows once per key, processing everything available now, and return all stored rows.
 
     Keys are remembered in the stream's state and files are committed with it,
-    so a stop at any point neither loses nor repeats a row.
+    so a stop at any point neither loses nor repeats a row. ``n_rows`` is about
+    how many rows the stream has.
     """
     path = f"{state_dir}/rows"
-    query = (stream.dropDuplicates(key).writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
+    with many_keys(stream.sparkSession, n_rows):
+        query = (stream.dropDuplicates(key).writeStream.format("parquet").option("path", path)
+                 .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
@@ -72,14 +101,15 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def stored_scans(spark: SparkSession, folder: str, state_dir: str | None, files_per_batch: int | None) -> DataFrame:
     state_dir = (state_dir or fresh_path(spark, "scan-stream")).rstrip("/")
-    return distinct_rows(table_stream(spark, folder, "receipt_items", files_per_batch), SCAN_KEY, state_dir)
+    stream = table_stream(spark, folder, "receipt_items", files_per_batch)
+    return distinct_rows(stream, SCAN_KEY, state_dir, read_table(spark, folder, "receipt_items").count())
 
 
 def stream_item_counts(spark: SparkSession, folder: str, state_dir: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Per product: receipts holding it on a sold scan, and units over its distinct scans."""
     rows = stored_scans(spark, folder, state_dir, files_per_batch)
-    sold = rows.where((F.col("qty") > 0) & F.col("item_id").isNotNull())
+    sold = scans_by_receipt(rows.where((F.col("qty") > 0) & F.col("item_id").isNotNull()).select("txn_id", "item_id", "qty"))
     return sold.groupBy("item_id").agg(
         F.countDistinct("txn_id").alias("receipts"), F.sum("qty").cast("bigint").alias("units")
     )
@@ -104,7 +134,7 @@ def stream_hourly_top_items(spark: SparkSession, folder: str, k: int = 5, state_
                             files_per_batch: int | None = None) -> DataFrame:
     """For every hour, the ``k`` products on the most receipts (ties to the smaller id)."""
     rows = stored_scans(spark, folder, state_dir, files_per_batch)
-    sold = rows.where((F.col("qty") > 0) & F.col("item_id").isNotNull())
+    sold = scans_by_receipt(rows.where((F.col("qty") > 0) & F.col("item_id").isNotNull()).select("txn_id", "item_id", "scanned_at"))
     # Taking off minutes and seconds leaves the wall-clock hour alone, whatever the session's time zone.
     hour = F.expr("scanned_at - make_dt_interval(0, 0, minute(scanned_at), extract(SECOND FROM scanned_at))")
     counts = sold.groupBy(hour.alias("hour"), "item_id").agg(
@@ -145,7 +175,7 @@ def stream_daily_frequent_pairs(spark: SparkSession, folder: str, fraction: floa
     state_dir = (state_dir or fresh_path(spark, "daily-pairs")).rstrip("/")
     on_time = delay_micros() <= F.lit(LATENESS_HOURS * 3_600_000_000)
     stream = table_stream(spark, folder, "receipt_items", files_per_batch).where(on_time)
-    kept = distinct_rows(stream, SCAN_KEY, f"{state_dir}/scans")
+    kept = distinct_rows(stream, SCAN_KEY, f"{state_dir}/scans", read_table(spark, folder, "receipt_items").count())
     final = BatchLog(spark, f"{state_dir}/days")
     out_path = f"{state_dir}/pairs"
 
@@ -176,7 +206,8 @@ def stream_related_queries(spark: SparkSession, folder: str, fraction: float = 0
     """Frequent query sets over the search event stream, events counted once by ``event_id``."""
     state_dir = (state_dir or fresh_path(spark, "search-stream")).rstrip("/")
     stream = table_stream(spark, folder, "search_events", files_per_batch)
-    return related_queries_of(distinct_rows(stream, ["event_id"], state_dir), fraction)
+    n_events = read_table(spark, folder, "search_events").count()
+    return related_queries_of(distinct_rows(stream, ["event_id"], state_dir, n_events), fraction)
 
 
 def text_file_stream(spark: SparkSession, input_dir: str, files_per_batch: int | None = None) -> DataFrame:

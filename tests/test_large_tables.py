@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketmine.plans import merchandising, receipts, sketches
 from basketmine.session import fresh_path, written
+from basketmine.streaming import jobs as streaming
 
 
 @pytest.fixture
@@ -42,3 +43,11 @@ def test_revenue_by_receipt_is_summed_in_tasks_of_bounded_size(spark, folder, mo
     found = merchandising.high_revenue_itemsets(spark, folder, share=0.9).collect()
     assert [tuple(r) for r in found] == [("1 2 3 4 5", 200, 2000.0)]
     assert len(tables["receipt-revenue"].inputFiles()) > 16
+
+
+def test_streams_remember_keys_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    monkeypatch.setattr(streaming, "KEYS_PER_TASK", 50)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = streaming.stored_scans(spark, folder, None, None)
+    assert rows.count() == 1000 and len(rows.inputFiles()) > 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
